@@ -1,0 +1,220 @@
+"""Chunked array store on a shared file system: write and read datasets as Spark jobs.
+
+Layout: a dataset directory holds ``attributes.json`` (``dimensions``, ``blockSize``,
+``dataType``, ``compression: {"type": ...}`` and extra keys such as
+``downsamplingFactors``) and one file per stored block at ``g0/g1/.../gN-1``.
+
+Writing groups voxel rows by block (each group is bounded by the block size),
+assembles and encodes the block inside the task and writes it under a temporary
+dataset directory; the driver publishes the dataset by renaming that directory once
+every task has succeeded, so a retried or failed task never leaves a partial dataset.
+Only non-zero blocks are stored.  Reading lists block files with Spark's
+``binaryFile`` source and decodes them in Arrow batches.
+"""
+
+from __future__ import annotations
+
+import json
+import os
+import shutil
+import uuid
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from voxelframe.functions.dtypes import np_dtype
+from voxelframe.session import work_dir
+from voxelframe.sources.blocks import explode_blocks
+from voxelframe.sources.codecs import encode_block
+
+WRITTEN_SCHEMA = "dataset_id long, grid array<long>, shape array<int>, nonzero long"
+
+# Directories this process created; only these may later be overwritten or removed.
+_CREATED: set[str] = set()
+
+
+class StoreError(RuntimeError):
+    pass
+
+
+def created_here(path: str) -> bool:
+    path = os.path.realpath(path)
+    return any(path == p or path.startswith(p + os.sep) for p in _CREATED)
+
+
+def remember_created(path: str) -> None:
+    _CREATED.add(os.path.realpath(path))
+
+
+def dataset_exists(path: str) -> bool:
+    return os.path.isfile(os.path.join(path, "attributes.json"))
+
+
+def read_attributes(path: str) -> dict:
+    with open(os.path.join(path, "attributes.json")) as fh:
+        return json.load(fh)
+
+
+def attributes_for(row: dict, extra: dict | None = None) -> dict:
+    attrs = {
+        "dimensions": [int(x) for x in row["dims"]],
+        "blockSize": [int(x) for x in row["block_size"]],
+        "dataType": row["data_type"],
+        "compression": {"type": row["compression"]},
+    }
+    if row.get("factors") is not None:
+        attrs["downsamplingFactors"] = [int(x) for x in row["factors"]]
+    if row.get("resolution") is not None:
+        attrs["pixelResolution"] = [float(x) for x in row["resolution"]]
+    if extra:
+        attrs.update(extra)
+    return attrs
+
+
+def _write_json(path: str, obj: dict) -> None:
+    tmp = f"{path}.tmp-{uuid.uuid4().hex}"
+    with open(tmp, "w") as fh:
+        json.dump(obj, fh)
+    os.replace(tmp, path)
+
+
+def _block_writer(meta: dict[int, dict]):
+    """Group function: assemble one block from its voxel rows and write it."""
+
+    def write(pdf: pd.DataFrame) -> pd.DataFrame:
+        ds = int(pdf["dataset_id"].iloc[0])
+        grid = [int(g) for g in pdf["grid"].iloc[0]]
+        m = meta[ds]
+        bs, dims = m["block_size"], m["dims"]
+        shape = [int(min(b, n - g * b)) for g, b, n in zip(grid, bs, dims)]
+        arr = np.zeros(int(np.prod(shape)), dtype=np_dtype(m["data_type"], big_endian=False))
+        coords = np.stack(pdf["c"].to_numpy())
+        idx = np.zeros(len(pdf), dtype=np.int64)
+        stride = 1
+        for d in range(len(shape)):
+            idx += (coords[:, d] - grid[d] * bs[d]) * stride
+            stride *= shape[d]
+        if m["data_type"] in ("float32", "float64"):
+            arr[idx] = pdf["v"].to_numpy()
+        elif m["data_type"] == "uint64":
+            arr[idx] = pdf["iv"].to_numpy().astype(np.int64).view(np.uint64)  # bits of the exact value
+        else:
+            arr[idx] = pdf["iv"].to_numpy().astype(np.int64)
+        nonzero = int(np.count_nonzero(arr))
+        if nonzero:
+            block_dir = os.path.join(m["tmp"], *[str(g) for g in grid[:-1]])
+            os.makedirs(block_dir, exist_ok=True)
+            target = os.path.join(block_dir, str(grid[-1]))
+            part = f"{target}.part-{uuid.uuid4().hex}"
+            with open(part, "wb") as fh:
+                fh.write(encode_block(arr, shape, m["compression"], m["data_type"]))
+            os.replace(part, target)
+        return pd.DataFrame({"dataset_id": [ds], "grid": [grid], "shape": [shape], "nonzero": [nonzero]})
+
+    return write
+
+
+def write_volumes(vols, targets: dict[int, str], overwrite: bool = False, extra_attrs: dict | None = None) -> DataFrame:
+    """Write each dataset of ``vols`` to ``targets[dataset_id]``.
+
+    The descriptor decides dims, block size, type and codec.  An existing target is
+    refused unless ``overwrite``; an overwrite needs the same block size and replaces
+    every old block.  Returns the written blocks (dataset_id, grid, shape, nonzero),
+    materialised."""
+    spark = vols.voxels.sparkSession
+    rows = [r.asDict() for r in vols.desc.collect() if r["dataset_id"] in targets]
+    meta: dict[int, dict] = {}
+    token = uuid.uuid4().hex[:12]
+    for r in rows:
+        path = targets[r["dataset_id"]]
+        if dataset_exists(path):
+            if not overwrite:
+                raise StoreError(f"dataset {path} exists; pass overwrite=True to replace it")
+            old = read_attributes(path)
+            if [int(x) for x in old["blockSize"]] != [int(x) for x in r["block_size"]]:
+                raise StoreError(f"overwrite of {path} needs the same block size {old['blockSize']}")
+            if not created_here(path):
+                raise StoreError(f"{path} was not created by this process; it is left untouched")
+        tmp = f"{path.rstrip('/')}.tmp-{token}"
+        os.makedirs(tmp)
+        remember_created(tmp)
+        meta[r["dataset_id"]] = {
+            "block_size": [int(x) for x in r["block_size"]],
+            "dims": [int(x) for x in r["dims"]],
+            "data_type": r["data_type"],
+            "compression": r["compression"],
+            "tmp": tmp,
+            "path": path,
+            "attrs": attributes_for(r, extra_attrs),
+        }
+    ids = list(meta)
+    vox = vols.voxels.filter(F.col("dataset_id").isin(ids)).join(
+        vols.desc.select("dataset_id", "block_size"), "dataset_id"
+    ).withColumn("grid", F.expr("transform(sequence(0, size(c) - 1), i -> c[i] div block_size[i])"))
+    written = (
+        vox.select("dataset_id", "grid", "c", "v", "iv")
+        .groupBy("dataset_id", "grid")
+        .applyInPandas(_block_writer(meta), WRITTEN_SCHEMA)
+        .filter(F.col("nonzero") > 0)
+    )
+    # The written-block list is itself written once, so block files are produced by a
+    # single job and the result survives executor loss.
+    manifest = os.path.join(work_dir(spark, "written-blocks"), "blocks.parquet")
+    written.write.parquet(manifest)
+    result = spark.read.parquet(manifest)
+    for ds, m in meta.items():
+        _write_json(os.path.join(m["tmp"], "attributes.json"), m["attrs"])
+        path = m["path"]
+        os.makedirs(os.path.dirname(path.rstrip("/")) or "/", exist_ok=True)
+        if dataset_exists(path):
+            trash = f"{path.rstrip('/')}.old-{token}"
+            os.replace(path, trash)
+            os.replace(m["tmp"], path)
+            remember_created(path)
+            shutil.rmtree(trash)
+        else:
+            os.replace(m["tmp"], path)
+            remember_created(path)
+    return result
+
+
+def read_dataset_blocks(spark: SparkSession, paths: dict[int, str]) -> DataFrame:
+    """Block rows (dataset_id, grid, block_size, shape, data, compression, data_type) of
+    stored datasets, listed in parallel with the ``binaryFile`` source."""
+    frames = []
+    for ds, path in paths.items():
+        a = read_attributes(path)
+        root = os.path.realpath(path)
+        files = (
+            spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+            .select("path", "content")
+            .filter(~F.col("path").endswith("attributes.json"))
+        )
+        rel = F.expr(f"substring(regexp_replace(path, '^file:', ''), {len(root) + 2})")
+        rank = len(a["dimensions"])
+        grid = F.transform(F.split(rel, "/"), lambda s: s.cast("long"))
+        frames.append(
+            files.select(
+                F.lit(ds).cast("long").alias("dataset_id"),
+                grid.alias("grid"),
+                F.array(*[F.lit(int(b)) for b in a["blockSize"]]).alias("block_size"),
+                F.array(*[F.lit(int(n)).cast("long") for n in a["dimensions"]]).alias("dims"),
+                F.col("content").alias("data"),
+                F.lit(a["compression"]["type"]).alias("compression"),
+                F.lit(a["dataType"]).alias("data_type"),
+            ).filter(F.size("grid") == rank)
+        )
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out.withColumn(
+        "shape",
+        F.expr("transform(sequence(0, size(grid) - 1), i -> cast(least(block_size[i], dims[i] - grid[i] * block_size[i]) as int))"),
+    )
+
+
+def read_voxels(spark: SparkSession, paths: dict[int, str]) -> DataFrame:
+    """Non-zero voxels (dataset_id, c, v, iv) of stored datasets."""
+    return explode_blocks(read_dataset_blocks(spark, paths))
