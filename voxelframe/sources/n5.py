@@ -218,3 +218,70 @@ def read_dataset_blocks(spark: SparkSession, paths: dict[int, str]) -> DataFrame
 def read_voxels(spark: SparkSession, paths: dict[int, str]) -> DataFrame:
     """Non-zero voxels (dataset_id, c, v, iv) of stored datasets."""
     return explode_blocks(read_dataset_blocks(spark, paths))
+
+
+BLOCK_ROWS_SCHEMA = "dataset_id long, grid array<long>, shape array<int>, nonzero long, n_bytes long"
+
+
+def _raw_block_writer(meta: dict[int, dict], recode: str | None):
+    from voxelframe.sources.codecs import decode_block
+
+    def write(batches):
+        for pdf in batches:
+            out = []
+            for ds, grid, shape, data, codec, dtype in zip(
+                pdf["dataset_id"], pdf["grid"], pdf["shape"], pdf["data"], pdf["compression"], pdf["data_type"]
+            ):
+                m = meta[int(ds)]
+                values = decode_block(data, codec, dtype, shape)
+                payload = bytes(data) if recode is None else encode_block(
+                    values.astype(values.dtype.newbyteorder("=")), shape, recode, dtype)
+                grid = [int(g) for g in grid]
+                block_dir = os.path.join(m["tmp"], *[str(g) for g in grid[:-1]])
+                os.makedirs(block_dir, exist_ok=True)
+                target = os.path.join(block_dir, str(grid[-1]))
+                part = f"{target}.part-{uuid.uuid4().hex}"
+                with open(part, "wb") as fh:
+                    fh.write(payload)
+                os.replace(part, target)
+                out.append({"dataset_id": int(ds), "grid": grid, "shape": [int(s) for s in shape],
+                            "nonzero": int(np.count_nonzero(values)), "n_bytes": len(payload)})
+            yield pd.DataFrame(out, columns=["dataset_id", "grid", "shape", "nonzero", "n_bytes"])
+
+    return write
+
+
+def write_block_rows(blocks_df: DataFrame, desc: DataFrame, targets: dict[int, str],
+                     recode: str | None = None) -> DataFrame:
+    """Write block rows (dataset_id, grid, shape, data, compression, data_type) as
+    datasets, unchanged or re-encoded with codec ``recode``; no shuffle is needed.
+    Each dataset is staged under a temporary name and published when all tasks are
+    done.  Returns the written blocks with their non-zero counts and sizes."""
+    spark = blocks_df.sparkSession
+    token = uuid.uuid4().hex[:12]
+    meta: dict[int, dict] = {}
+    for r in desc.collect():
+        ds = r["dataset_id"]
+        if ds not in targets:
+            continue
+        path = targets[ds]
+        if dataset_exists(path):
+            raise StoreError(f"dataset {path} exists")
+        tmp = f"{path.rstrip('/')}.tmp-{token}"
+        os.makedirs(tmp)
+        remember_created(tmp)
+        row = r.asDict()
+        if recode is not None:
+            row["compression"] = recode
+        meta[ds] = {"tmp": tmp, "path": path, "attrs": attributes_for(row)}
+    rows = blocks_df.filter(F.col("dataset_id").isin(list(meta))).select(
+        "dataset_id", "grid", "shape", "data", "compression", "data_type")
+    written = rows.mapInPandas(_raw_block_writer(meta, recode), BLOCK_ROWS_SCHEMA)
+    manifest = os.path.join(work_dir(spark, "written-blocks"), "blocks.parquet")
+    written.write.parquet(manifest)
+    for m in meta.values():
+        _write_json(os.path.join(m["tmp"], "attributes.json"), m["attrs"])
+        os.makedirs(os.path.dirname(m["path"].rstrip("/")) or "/", exist_ok=True)
+        os.replace(m["tmp"], m["path"])
+        remember_created(m["path"])
+    return spark.read.parquet(manifest)
