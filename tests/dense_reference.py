@@ -154,3 +154,50 @@ def components(mask: np.ndarray, box: bool):
                     stack.append(nb)
         nxt += 1
     return label
+
+
+def _kernel(x: float) -> float:
+    a = abs(x)
+    if a < 1.0:
+        return a * a * (a * 1.5 - 2.5) + 1.0
+    if a < 2.0:
+        return -0.5 * a * a * a + 2.5 * a * a - 4.0 * a + 2.0
+    return 0.0
+
+
+def cubic_resample(a: np.ndarray, factors, dtype: str):
+    """Cubic XY / Z-slab maximum resampling, output by output; None when an axis
+    vanishes.  Returns the exact (unrounded) maximum and the stored value."""
+    n = a.shape
+    m = [math.floor(n[d] / factors[d] + 0.5) for d in range(3)]
+    if min(m) < 1:
+        return None
+    f = [n[d] / m[d] for d in range(3)]
+
+    def taps(j, d):
+        p = (j + 0.5) * f[d]
+        k = int(p - 0.5) - 1
+        return [(t, _kernel(p - t + 0.5)) for t in range(k, k + 4) if 0 <= t < n[d]]
+
+    tx = [taps(j, 0) for j in range(m[0])]
+    ty = [taps(j, 1) for j in range(m[1])]
+    raw = np.zeros(m)
+    out = np.zeros(m)
+    for jz in range(m[2]):
+        z0 = math.floor(jz * f[2])
+        planes = range(z0, z0 + math.floor(f[2]))
+        for jx in range(m[0]):
+            for jy in range(m[1]):
+                best = 0.0
+                for z in planes:
+                    q = 0.0
+                    for yy, wy in ty[jy]:
+                        p = 0.0
+                        for xx, wx in tx[jx]:
+                            p += float(a[xx, yy, z]) * wx
+                        q += p * wy
+                    if best < q:
+                        best = q
+                raw[jx, jy, jz] = best
+                out[jx, jy, jz] = store(best, dtype)
+    return raw, out
