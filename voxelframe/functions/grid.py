@@ -16,6 +16,16 @@ def linear_index(c: str = "c", dims: str = "dims") -> Column:
     )
 
 
+def linear_index_fixed(rank: int, c: str = "c", dims: str = "dims") -> Column:
+    """``linear_index`` for a known rank, as plain arithmetic (no lambda functions, so
+    it stays inside generated code)."""
+    cc, dd = F.col(c), F.col(dims)
+    expr = cc[rank - 1]
+    for i in range(rank - 2, -1, -1):
+        expr = expr * dd[i] + cc[i]
+    return expr.cast("long")
+
+
 def unravel(k: str, shape: str, origin: str | None = None) -> Column:
     """Coordinates of linear index ``k`` in an array of ``shape`` (plus ``origin``)."""
     base = (

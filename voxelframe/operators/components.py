@@ -31,7 +31,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from voxelframe.functions.grid import grid_blocks
+from voxelframe.functions.grid import grid_blocks, linear_index_fixed
 from voxelframe.session import checkpoint_root
 from voxelframe.volume import Volumes
 
@@ -189,40 +189,44 @@ def label_blocks(vols: Volumes, rule: Foreground = Foreground(), box: bool = Fal
 
 def touching_labels(labels: DataFrame, desc: DataFrame, box: bool = False) -> DataFrame:
     """Distinct pairs (dataset_id, a, b), a < b, of block-local ids whose voxels are
-    neighbours in different blocks."""
+    neighbours in different blocks.
+
+    Both voxels of such a pair lie on a block face, so only face voxels take part, on
+    both sides of the join; each looks along one offset per unordered neighbour pair.
+    The join key is the voxel's linear index, a plain long.  Expressions are spelled
+    out per rank so that they compile into generated code."""
     rank_rows = desc.select("rank").distinct().collect()
     ranks = sorted(r["rank"] for r in rank_rows)
     df = labels.join(desc.select("dataset_id", "block_size", "dims", "rank"), "dataset_id")
-    on_face = F.exists(
+    c, bs, dims = F.col("c"), F.col("block_size"), F.col("dims")
+    on_any_face = F.exists(
         F.sequence(F.lit(0), F.size("c") - 1),
-        lambda i: (F.col("c")[i] % F.col("block_size")[i] == 0)
-        | (F.col("c")[i] % F.col("block_size")[i] == F.col("block_size")[i] - 1),
+        lambda i: (c[i] % bs[i] == 0) | (c[i] % bs[i] == bs[i] - 1),
     )
-    face = df.filter(on_face)
-    cand = None
+    # One pass selects the face voxels; both sides of the join of every rank read them.
+    faces = df.filter(on_any_face).persist()
+    cand = targets = None
     for rank in ranks:
         offs = neighbour_offsets(rank, box)
         if not offs:
             continue
+        face = faces.filter(F.col("rank") == rank)
+        tgt = face.select("dataset_id", linear_index_fixed(rank).alias("k"), F.col("block_label").alias("b"))
         arr = F.array(*[F.array(*[F.lit(x).cast("long") for x in o]) for o in offs])
-        part = face.filter(F.col("rank") == rank).select(
-            "dataset_id", "c", "block_label", "block_size", "dims", F.explode(arr).alias("o")
-        )
-        cand = part if cand is None else cand.unionByName(part)
+        src = face.select("dataset_id", "c", "block_label", "block_size", "dims", F.explode(arr).alias("o"))
+        n = F.col("n")
+        inside = F.lit(True)
+        crosses = F.lit(False)
+        for i in range(rank):
+            inside = inside & (n[i] >= 0) & (n[i] < dims[i])
+            crosses = crosses | (F.floor(c[i] / bs[i]) != F.floor(n[i] / bs[i]))
+        src = src.withColumn("n", F.array(*[c[i] + F.col("o")[i] for i in range(rank)])).filter(inside & crosses)
+        src = src.select("dataset_id", linear_index_fixed(rank, "n").alias("k"), F.col("block_label").alias("a"))
+        cand = src if cand is None else cand.unionByName(src)
+        targets = tgt if targets is None else targets.unionByName(tgt)
     if cand is None:
         return labels.sparkSession.createDataFrame([], "dataset_id long, a long, b long")
-    nb = F.zip_with("c", "o", lambda a, b: a + b)
-    crosses = F.exists(
-        F.sequence(F.lit(0), F.size("c") - 1),
-        lambda i: F.floor(F.col("c")[i] / F.col("block_size")[i]) != F.floor(F.col("n")[i] / F.col("block_size")[i]),
-    )
-    inside = F.forall(
-        F.sequence(F.lit(0), F.size("c") - 1), lambda i: (F.col("n")[i] >= 0) & (F.col("n")[i] < F.col("dims")[i])
-    )
-    cand = cand.withColumn("n", nb).filter(inside & crosses).select(
-        "dataset_id", F.col("n").alias("c"), F.col("block_label").alias("a")
-    )
-    pairs = cand.join(labels.select("dataset_id", "c", F.col("block_label").alias("b")), ["dataset_id", "c"])
+    pairs = cand.join(targets, ["dataset_id", "k"])
     pairs = pairs.filter(F.col("a") != F.col("b")).select(
         "dataset_id", F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
     )

@@ -35,10 +35,10 @@ def valid_voxels(datasets: DataFrame, voxels: DataFrame) -> DataFrame:
 
     Columns: dataset_id, x, y, z, v, data_type."""
     checked = _with_checks(datasets, voxels).filter(F.col("in_bounds") & F.col("in_range"))
-    return checked.groupBy("dataset_id", "x", "y", "z").agg(
+    # data_type follows from dataset_id; grouping on it keeps a hash aggregate.
+    return checked.groupBy("dataset_id", "x", "y", "z", "data_type").agg(
         F.coalesce(F.max(F.when(~F.isnan("v"), F.col("v"))), F.max("v")).alias("v"),
-        F.first("data_type").alias("data_type"),
-    )
+    ).select("dataset_id", "x", "y", "z", "v", "data_type")
 
 
 def table_voxels(datasets: DataFrame, voxels: DataFrame) -> DataFrame:
