@@ -93,3 +93,58 @@ def dataset_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.coalesce("stored_bytes", zero).alias("stored_bytes"),
         F.coalesce("nonzero_voxels", zero).alias("nonzero_voxels"),
     )
+
+
+# Invalid voxel rows with the first failing check, as SQL over the ``datasets`` and
+# ``voxels`` tables (DuckDB dialect; arrays are 1-based).
+VOXEL_QUARANTINE_SQL = """
+WITH d AS (
+  SELECT dataset_id, dims, data_type,
+         CASE data_type WHEN 'uint8' THEN 0 WHEN 'int8' THEN -128 WHEN 'uint16' THEN 0
+              WHEN 'int16' THEN -32768 WHEN 'uint32' THEN 0 WHEN 'int32' THEN -2147483648
+              WHEN 'uint64' THEN 0 WHEN 'int64' THEN -9223372036854775808 END::DOUBLE AS lo,
+         CASE data_type WHEN 'uint8' THEN 255 WHEN 'int8' THEN 127 WHEN 'uint16' THEN 65535
+              WHEN 'int16' THEN 32767 WHEN 'uint32' THEN 4294967295 WHEN 'int32' THEN 2147483647
+              WHEN 'uint64' THEN 18446744073709551615 WHEN 'int64' THEN 9223372036854775807 END::DOUBLE AS hi
+  FROM datasets WHERE storage = 'table'
+),
+checked AS (
+  SELECT v.dataset_id, v.x, v.y, v.z, v.v,
+         CASE
+           WHEN d.dataset_id IS NULL THEN 'unknown_dataset'
+           WHEN len(d.dims) <> 3 OR v.x < 0 OR v.x >= d.dims[1] OR v.y < 0 OR v.y >= d.dims[2]
+                OR v.z < 0 OR v.z >= d.dims[3] THEN 'out_of_bounds'
+           WHEN d.data_type NOT IN ('float32', 'float64')
+                AND (isnan(v.v) OR v.v <> floor(v.v) OR v.v < d.lo OR v.v > d.hi) THEN 'out_of_range'
+         END AS reason
+  FROM voxels v LEFT JOIN d ON v.dataset_id = d.dataset_id
+)
+SELECT dataset_id, x, y, z, v, reason, count(*) AS n_rows
+FROM checked WHERE reason IS NOT NULL
+GROUP BY dataset_id, x, y, z, v, reason
+"""
+
+# Typed descriptors parsed from the attributes JSON and checked against the catalogue
+# columns, as SQL over the ``datasets`` table (DuckDB dialect).
+DESCRIPTOR_PARSE_SQL = """
+WITH p AS (
+  SELECT dataset_id, path, dims AS c_dims, block_size AS c_block, data_type AS c_type, compression AS c_codec,
+         json_extract(attributes, '$.dimensions')::BIGINT[] AS dims,
+         json_extract(attributes, '$.blockSize')::INTEGER[] AS block_size,
+         json_extract_string(attributes, '$.dataType') AS data_type,
+         json_extract_string(attributes, '$.compression.type') AS compression,
+         json_type(attributes, '$.pixelResolution') AS res_kind,
+         attributes
+  FROM datasets
+)
+SELECT dataset_id, dims, block_size, data_type, compression,
+       CASE res_kind WHEN 'ARRAY' THEN json_extract(attributes, '$.pixelResolution')::DOUBLE[]
+                     WHEN 'OBJECT' THEN json_extract(attributes, '$.pixelResolution.dimensions')::DOUBLE[] END
+         AS resolution,
+       CASE res_kind WHEN 'OBJECT' THEN json_extract_string(attributes, '$.pixelResolution.unit') END AS unit,
+       CASE WHEN regexp_replace(path, '/+$', '') = '' AND starts_with(path, '/') THEN '/'
+            ELSE regexp_replace(path, '/+$', '') END AS path_norm,
+       coalesce(dims = c_dims AND block_size = c_block AND data_type = c_type AND compression = c_codec
+                AND len(dims) = len(block_size), false) AS consistent
+FROM p
+"""
