@@ -15,10 +15,74 @@ import struct
 import zlib
 
 import numpy as np
+import pyarrow as pa
+import xxhash
 
 from voxelframe.functions.dtypes import np_dtype
 
-CODECS = ("raw", "gzip", "bzip2", "xz")
+CODECS = ("raw", "gzip", "bzip2", "lz4", "xz")
+
+# lz4 payloads use the block stream framing of the lz4-java library: per block the
+# magic "LZ4Block", a token (method 0x10 raw or 0x20 lz4, plus log2(block size) - 10),
+# little-endian int32 compressed length, decompressed length and checksum (xxhash32
+# with seed 0x9747b28c of the decompressed bytes, low 28 bits), then the data; an
+# empty block ends the stream.
+LZ4_MAGIC = b"LZ4Block"
+LZ4_RAW, LZ4_COMPRESSED = 0x10, 0x20
+LZ4_SEED = 0x9747B28C
+LZ4_BLOCK = 1 << 16
+LZ4_CHECK_MASK = 0x0FFFFFFF
+
+
+def _lz4_check(chunk: bytes) -> int:
+    return xxhash.xxh32_intdigest(chunk, seed=LZ4_SEED) & LZ4_CHECK_MASK
+
+
+def _lz4_level(block: int) -> int:
+    return max(0, (block - 1).bit_length() - 10)
+
+
+def lz4_compress(raw: bytes, block: int = LZ4_BLOCK) -> bytes:
+    out = bytearray()
+    level = _lz4_level(block)
+    for start in range(0, len(raw), block):
+        chunk = raw[start:start + block]
+        packed = pa.compress(chunk, codec="lz4_raw", asbytes=True)
+        method = LZ4_COMPRESSED
+        if len(packed) >= len(chunk):
+            packed, method = chunk, LZ4_RAW
+        check = _lz4_check(chunk)
+        out += LZ4_MAGIC + bytes([method | level]) + struct.pack("<iiI", len(packed), len(chunk), check)
+        out += packed
+    out += LZ4_MAGIC + bytes([LZ4_RAW | level]) + struct.pack("<iiI", 0, 0, 0)
+    return bytes(out)
+
+
+def lz4_decompress(payload: bytes) -> bytes:
+    out = bytearray()
+    pos = 0
+    view = memoryview(payload)
+    while True:
+        if bytes(view[pos:pos + 8]) != LZ4_MAGIC or pos + 21 > len(payload):
+            raise BlockError("lz4 block stream is truncated or has a bad magic")
+        token = view[pos + 8]
+        packed_len, raw_len, check = struct.unpack("<iiI", view[pos + 9:pos + 21])
+        pos += 21
+        if raw_len == 0:
+            return bytes(out)
+        data = bytes(view[pos:pos + packed_len])
+        pos += packed_len
+        if len(data) != packed_len:
+            raise BlockError("lz4 block is truncated")
+        if token & 0xF0 == LZ4_RAW:
+            chunk = data
+        elif token & 0xF0 == LZ4_COMPRESSED:
+            chunk = pa.decompress(data, decompressed_size=raw_len, codec="lz4_raw", asbytes=True)
+        else:
+            raise BlockError("lz4 block has an unknown method")
+        if len(chunk) != raw_len or _lz4_check(chunk) != check:
+            raise BlockError("lz4 block checksum does not match")
+        out += chunk
 
 
 class BlockError(ValueError):
@@ -35,7 +99,9 @@ def decompress(payload: bytes, codec: str) -> bytes:
             return bz2.decompress(payload)
         if codec == "xz":
             return lzma.decompress(payload)
-    except (OSError, EOFError, ValueError, lzma.LZMAError, zlib.error) as exc:
+        if codec == "lz4":
+            return lz4_decompress(payload)
+    except (OSError, EOFError, ValueError, lzma.LZMAError, zlib.error, pa.ArrowException) as exc:
         raise BlockError(f"payload does not decompress with {codec}: {exc}") from exc
     raise BlockError(f"unknown codec {codec!r}")
 
@@ -49,6 +115,8 @@ def compress(raw: bytes, codec: str) -> bytes:
         return bz2.compress(raw, 9)
     if codec == "xz":
         return lzma.compress(raw)
+    if codec == "lz4":
+        return lz4_compress(raw)
     raise BlockError(f"unknown codec {codec!r}")
 
 
