@@ -28,8 +28,9 @@ def _labels_volume(labels: DataFrame, desc: DataFrame) -> Volumes:
 
 def write_stats_report(numbered: DataFrame, sizes: DataFrame, path: str, min_size: int) -> DataFrame:
     """Per-dataset text report: kept total, unfiltered total when filtering, the size
-    histogram largest first, then each final id with its size.  Built as rows and
-    written with ``write.text``; returns the per-dataset totals."""
+    histogram largest first, then each final id with its size, each line prefixed by
+    the dataset id.  Built as rows and written with ``write.text``; returns the
+    per-dataset totals."""
     totals = sizes.groupBy("dataset_id").agg(F.count(F.lit(1)).alias("n_total"))
     kept = numbered.groupBy("dataset_id").agg(F.count(F.lit(1)).alias("n_kept"))
     hist = numbered.groupBy("dataset_id", "size").agg(F.count(F.lit(1)).alias("n"))
@@ -46,7 +47,9 @@ def write_stats_report(numbered: DataFrame, sizes: DataFrame, path: str, min_siz
     lines = lines.unionByName(numbered.select(
         "dataset_id", F.lit(3).alias("sec"), F.col("label").alias("k1"), F.lit(0).cast("long").alias("k2"),
         F.format_string("Component %d: %d voxels", "label", "size").alias("line")))
-    (lines.repartition("dataset_id").sortWithinPartitions("dataset_id", "sec", "k1", "k2")
+    # A global sort range-partitions the lines, so a dataset with very many components
+    # is spread over many tasks; the part files, in name order, hold the report in order.
+    (lines.orderBy("dataset_id", "sec", "k1", "k2")
      .select(F.concat_ws("\t", F.col("dataset_id").cast("string"), "line").alias("value"))
      .write.text(path))
     return totals.join(kept, "dataset_id", "left")
