@@ -27,7 +27,7 @@ import itertools
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -126,38 +126,40 @@ def label_dense(mask: np.ndarray, shape: tuple[int, ...], box: bool) -> tuple[np
 
 
 def _block_labeller(meta: dict[int, dict], rule: Foreground, box: bool):
-    def label(pdf: pd.DataFrame) -> pd.DataFrame:
-        ds = int(pdf["dataset_id"].iloc[0])
-        grid = [int(g) for g in pdf["grid"].iloc[0]]
+    """Arrow group function: one block's stored voxels in, its labelled foreground out.
+    Coordinates travel as flat list arrays, never as per-row Python objects."""
+
+    def label(table: pa.Table) -> pa.Table:
+        ds = table.column("dataset_id")[0].as_py()
+        grid = table.column("grid")[0].as_py()
         m = meta[ds]
         bs, dims = m["block_size"], m["dims"]
+        rank = len(bs)
         shape = tuple(int(min(b, n - g * b)) for g, b, n in zip(grid, bs, dims))
-        origin = [g * b for g, b in zip(grid, bs)]
+        origin = np.array([g * b for g, b in zip(grid, bs)], dtype=np.int64)
         values = np.zeros(int(np.prod(shape)), dtype=np.float64)
-        rows = pdf[pdf["c"].notna()]
-        if len(rows):
-            coords = np.stack(rows["c"].to_numpy())
-            idx = np.zeros(len(rows), dtype=np.int64)
-            stride = 1
-            for d in range(len(shape)):
-                idx += (coords[:, d] - origin[d]) * stride
-                stride *= shape[d]
-            values[idx] = rows["v"].to_numpy()
+        c = table.column("c").combine_chunks()
+        present = c.is_valid()
+        if c.null_count < len(c):
+            coords = c.filter(present).flatten().to_numpy().reshape(-1, rank)
+            v = table.column("v").combine_chunks().filter(present).to_numpy(zero_copy_only=False)
+            strides = np.cumprod((1,) + shape[:-1]).astype(np.int64)
+            values[(coords - origin) @ strides] = v
         with np.errstate(invalid="ignore"):
             mask = rule.mask(values) & ~np.isnan(values)
         fg, first = label_dense(mask, shape, box)
-        if fg.size == 0:
-            return pd.DataFrame({"dataset_id": [], "c": [], "block_label": []})
         strides = np.cumprod((1,) + shape[:-1]).astype(np.int64)
         gstrides = np.cumprod([1] + list(dims[:-1])).astype(np.int64)
-        local = np.stack([(fg // strides[d]) % shape[d] + origin[d] for d in range(len(shape))], axis=1)
-        first_c = np.stack([(first // strides[d]) % shape[d] + origin[d] for d in range(len(shape))], axis=1)
-        block_label = first_c @ gstrides + 1
-        return pd.DataFrame({
-            "dataset_id": np.full(fg.size, ds, dtype=np.int64),
-            "c": list(local),
-            "block_label": block_label.astype(np.int64),
-        })
+        local = np.stack([(fg // strides[d]) % shape[d] + origin[d] for d in range(rank)], axis=1)
+        first_c = np.stack([(first // strides[d]) % shape[d] + origin[d] for d in range(rank)], axis=1)
+        block_label = (first_c @ gstrides + 1).astype(np.int64)
+        offsets = pa.array(np.arange(0, (fg.size + 1) * rank, rank, dtype=np.int32))
+        return pa.Table.from_arrays(
+            [pa.array(np.full(fg.size, ds, dtype=np.int64)),
+             pa.ListArray.from_arrays(offsets, pa.array(local.reshape(-1).astype(np.int64))),
+             pa.array(block_label)],
+            names=["dataset_id", "c", "block_label"],
+        )
 
     return label
 
@@ -184,7 +186,7 @@ def label_blocks(vols: Volumes, rule: Foreground = Foreground(), box: bool = Fal
     )
     if markers is not None:
         rows = rows.unionByName(markers)
-    return rows.groupBy("dataset_id", "grid").applyInPandas(_block_labeller(meta, rule, box), LABEL_SCHEMA)
+    return rows.groupBy("dataset_id", "grid").applyInArrow(_block_labeller(meta, rule, box), LABEL_SCHEMA)
 
 
 def touching_labels(labels: DataFrame, desc: DataFrame, box: bool = False) -> DataFrame:
