@@ -167,3 +167,24 @@ def block_extent(grid, block_size, dims) -> tuple[int, ...]:
 def nonzero_mask(values: np.ndarray) -> np.ndarray:
     """Non-zero test where NaN counts as non-zero."""
     return values != 0
+
+
+def scatter_rows(table, origin, shape, dtype: np.dtype, data_type: str) -> np.ndarray:
+    """A flat (axis 0 fastest) array of ``shape`` holding the rows of an Arrow table
+    ``(c, v, iv)`` placed at ``c - origin``; rows with a null ``c`` are skipped.  Float
+    types take ``v``; integer types the exact ``iv`` (the bit pattern for uint64)."""
+    arr = np.zeros(int(np.prod(shape)), dtype=dtype)
+    c = table.column("c").combine_chunks()
+    present = c.is_valid()
+    if c.null_count == len(c):
+        return arr
+    rank = len(shape)
+    coords = c.filter(present).flatten().to_numpy().reshape(-1, rank)
+    strides = np.cumprod((1,) + tuple(shape[:-1])).astype(np.int64)
+    idx = (coords - np.asarray(origin, dtype=np.int64)) @ strides
+    if data_type in ("float32", "float64"):
+        arr[idx] = table.column("v").combine_chunks().filter(present).to_numpy(zero_copy_only=False)
+    else:
+        iv = table.column("iv").combine_chunks().filter(present).to_numpy(zero_copy_only=False).astype(np.int64)
+        arr[idx] = iv.view(np.uint64) if data_type == "uint64" else iv
+    return arr

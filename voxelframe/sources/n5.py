@@ -21,13 +21,14 @@ import uuid
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voxelframe.functions.dtypes import np_dtype
 from voxelframe.session import work_dir
 from voxelframe.sources.blocks import explode_blocks
-from voxelframe.sources.codecs import encode_block
+from voxelframe.sources.codecs import encode_block, scatter_rows
 
 WRITTEN_SCHEMA = "dataset_id long, grid array<long>, shape array<int>, nonzero long"
 
@@ -81,27 +82,16 @@ def _write_json(path: str, obj: dict) -> None:
 
 
 def _block_writer(meta: dict[int, dict]):
-    """Group function: assemble one block from its voxel rows and write it."""
+    """Arrow group function: assemble one block from its voxel rows and write it."""
 
-    def write(pdf: pd.DataFrame) -> pd.DataFrame:
-        ds = int(pdf["dataset_id"].iloc[0])
-        grid = [int(g) for g in pdf["grid"].iloc[0]]
+    def write(table: pa.Table) -> pa.Table:
+        ds = table.column("dataset_id")[0].as_py()
+        grid = [int(g) for g in table.column("grid")[0].as_py()]
         m = meta[ds]
         bs, dims = m["block_size"], m["dims"]
         shape = [int(min(b, n - g * b)) for g, b, n in zip(grid, bs, dims)]
-        arr = np.zeros(int(np.prod(shape)), dtype=np_dtype(m["data_type"], big_endian=False))
-        coords = np.stack(pdf["c"].to_numpy())
-        idx = np.zeros(len(pdf), dtype=np.int64)
-        stride = 1
-        for d in range(len(shape)):
-            idx += (coords[:, d] - grid[d] * bs[d]) * stride
-            stride *= shape[d]
-        if m["data_type"] in ("float32", "float64"):
-            arr[idx] = pdf["v"].to_numpy()
-        elif m["data_type"] == "uint64":
-            arr[idx] = pdf["iv"].to_numpy().astype(np.int64).view(np.uint64)  # bits of the exact value
-        else:
-            arr[idx] = pdf["iv"].to_numpy().astype(np.int64)
+        origin = [g * b for g, b in zip(grid, bs)]
+        arr = scatter_rows(table, origin, shape, np_dtype(m["data_type"], big_endian=False), m["data_type"])
         nonzero = int(np.count_nonzero(arr))
         if nonzero:
             block_dir = os.path.join(m["tmp"], *[str(g) for g in grid[:-1]])
@@ -111,7 +101,11 @@ def _block_writer(meta: dict[int, dict]):
             with open(part, "wb") as fh:
                 fh.write(encode_block(arr, shape, m["compression"], m["data_type"]))
             os.replace(part, target)
-        return pd.DataFrame({"dataset_id": [ds], "grid": [grid], "shape": [shape], "nonzero": [nonzero]})
+        return pa.Table.from_pylist(
+            [{"dataset_id": ds, "grid": grid, "shape": shape, "nonzero": nonzero}],
+            schema=pa.schema([("dataset_id", pa.int64()), ("grid", pa.list_(pa.int64())),
+                              ("shape", pa.list_(pa.int32())), ("nonzero", pa.int64())]),
+        )
 
     return write
 
@@ -156,7 +150,7 @@ def write_volumes(vols, targets: dict[int, str], overwrite: bool = False, extra_
     written = (
         vox.select("dataset_id", "grid", "c", "v", "iv")
         .groupBy("dataset_id", "grid")
-        .applyInPandas(_block_writer(meta), WRITTEN_SCHEMA)
+        .applyInArrow(_block_writer(meta), WRITTEN_SCHEMA)
         .filter(F.col("nonzero") > 0)
     )
     # The written-block list is itself written once, so block files are produced by a
