@@ -21,7 +21,7 @@ def label_3d() -> Column:
 def xyz_rows(vols: Volumes, value: str = "v") -> DataFrame:
     """Rank-3 voxels as (dataset_id, x, y, z, <value>)."""
     c = F.col("c")
-    return vols.voxels.select("dataset_id", c[0].alias("x"), c[1].alias("y"), c[2].alias("z"), F.col("v").alias(value))
+    return vols.voxels.select("dataset_id", F.get(c, 0).alias("x"), F.get(c, 1).alias("y"), F.get(c, 2).alias("z"), F.col("v").alias(value))
 
 
 def xyz_exact(vols: Volumes, value: str = "v") -> DataFrame:
@@ -29,7 +29,7 @@ def xyz_exact(vols: Volumes, value: str = "v") -> DataFrame:
     df = vols.voxels.join(vols.desc.select("dataset_id", "data_type"), "dataset_id")
     c = F.col("c")
     return df.select(
-        "dataset_id", c[0].alias("x"), c[1].alias("y"), c[2].alias("z"),
+        "dataset_id", F.get(c, 0).alias("x"), F.get(c, 1).alias("y"), F.get(c, 2).alias("z"),
         exact_value(F.col("iv"), F.col("data_type")).alias(value),
     )
 

@@ -43,7 +43,7 @@ class Volumes:
     def xyz(self) -> DataFrame:
         """Rank-3 voxel rows as (dataset_id, x, y, z, v, iv)."""
         c = F.col("c")
-        return self.voxels.select("dataset_id", c[0].alias("x"), c[1].alias("y"), c[2].alias("z"), "v", "iv")
+        return self.voxels.select("dataset_id", F.get(c, 0).alias("x"), F.get(c, 1).alias("y"), F.get(c, 2).alias("z"), "v", "iv")
 
 
 def scan(datasets: DataFrame, blocks: DataFrame, voxels: DataFrame) -> Volumes:
