@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from voxelframe.sources.n5 import read_voxels, write_volumes
+from voxelframe.sources.blockstore import read_voxels, write_volumes
 from voxelframe.volume import Volumes, load, voxel_table
 
 

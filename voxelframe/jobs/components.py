@@ -13,7 +13,7 @@ from voxelframe.operators.components import (
 )
 from voxelframe.operators.downsample import downsample_mean, downsample_mode
 from voxelframe.session import work_dir
-from voxelframe.sources.n5 import StoreError, dataset_exists, write_volumes
+from voxelframe.sources.blockstore import StoreError, dataset_exists, write_volumes
 from voxelframe.volume import Volumes, load
 
 MIN_SIZE = 20

@@ -15,7 +15,7 @@ from voxelframe.operators.downsample import downsample_mean, downsample_mode
 from voxelframe.operators.projection import max_projection
 from voxelframe.session import read_table, work_dir
 from voxelframe.sources.blocks import current_blocks
-from voxelframe.sources.n5 import write_volumes
+from voxelframe.sources.blockstore import write_volumes
 from voxelframe.volume import Volumes, exact_columns, load
 
 # Fixed parameters of the registered jobs.

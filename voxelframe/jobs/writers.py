@@ -13,7 +13,7 @@ from voxelframe.operators.convert import rescale, threshold
 from voxelframe.session import read_table, work_dir
 from voxelframe.sources.blocks import current_blocks, explode_blocks
 from voxelframe.sources.catalog import descriptors
-from voxelframe.sources.n5 import read_dataset_blocks, read_voxels, write_block_rows, write_volumes
+from voxelframe.sources.blockstore import read_dataset_blocks, read_voxels, write_block_rows, write_volumes
 from voxelframe.sources.remove import remove_datasets as remove_store_datasets
 from voxelframe.volume import Volumes, load
 
