@@ -150,3 +150,21 @@ def test_rescale_to_uint8(spark, small):
             if r != 0:
                 exp[(ds, c)] = int(r)
     assert {k: int(v) for k, v in got.items()} == exp
+
+
+def test_fill_missing_blocks(spark, case):
+    folder, t = case
+    got = _rows_by_key(volumes.fill_missing_blocks(spark, folder), ["dataset_id", "x", "y", "z"], "v")
+    exp = {}
+    for ds in t.ids(lambda m: m["storage"] == "blocks" and len(m["dims"]) == 3
+                    and m["data_type"] not in ("uint64", "int64")):
+        m = t.meta[ds]
+        a = t.vol[ds].astype(np.float64).copy()
+        bs = m["block_size"]
+        for g in np.ndindex(*[-(-n // b) for n, b in zip(m["dims"], bs)]):
+            if tuple(g) not in t.current[ds]:
+                a[tuple(slice(x * b, (x + 1) * b) for x, b in zip(g, bs))] = 7.0
+        for c in zip(*np.nonzero(a != 0)):
+            exp[(ds, *[int(x) for x in c])] = float(a[c])
+    assert set(got) == set(exp)
+    assert all(_same(got[k], v) for k, v in exp.items())

@@ -9,6 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+VOXELS_PER_PARTITION = 1 << 22
+MAX_GRID_PARTITIONS = 100_000
+
+
 def linear_index(c: str = "c", dims: str = "dims") -> Column:
     """Linear index of coordinate array ``c`` in a volume of size ``dims``."""
     return F.expr(
@@ -60,15 +64,45 @@ def grid_blocks(desc: DataFrame) -> DataFrame:
         F.explode(F.sequence(F.lit(0).cast("long"), n_blocks - 1)).alias("k"),
     )
     pos = pos.withColumn("grid", unravel("k", "grid_dims"))
+    # The block list is tiny but each block expands into many voxels downstream, so the
+    # partition count follows the voxels the grid covers (one small aggregate over the
+    # descriptors), not the size of the block list; an explicit count is kept as is.
+    total = desc.agg(F.sum(F.aggregate("dims", F.lit(1).cast("long"), lambda a, x: a * x))).first()[0] or 0
+    parallelism = desc.sparkSession.sparkContext.defaultParallelism
+    n_parts = int(min(MAX_GRID_PARTITIONS, max(parallelism, -(-total // VOXELS_PER_PARTITION))))
     return pos.select(
         "dataset_id", "grid",
         F.expr("transform(sequence(0, size(grid) - 1), i -> grid[i] * block_size[i])").alias("origin"),
         block_shape().alias("shape"),
-    ).repartition("dataset_id", "grid")
+    ).repartition(n_parts, "dataset_id", "grid")
 
 
-def dense_voxels(blocks: DataFrame) -> DataFrame:
-    """Every voxel coordinate of the given blocks (dataset_id, grid, origin, shape)."""
+def dense_voxels(blocks: DataFrame, ranks: list[int] | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Every voxel coordinate of the given blocks (dataset_id, grid, origin, shape),
+    carrying the block columns named in ``keep``.
+
+    Strides are computed once per block; the per-voxel coordinates are plain
+    arithmetic spelled out for each rank present (``ranks``, collected from the blocks
+    when not given), so they stay inside generated code.  Spark estimates an explode's
+    output at its input's size, so per-block values should ride along in ``keep``
+    rather than be joined on afterwards (a join could otherwise broadcast the
+    expanded side)."""
+    if ranks is None:
+        ranks = sorted(r[0] for r in blocks.select(F.size("shape")).distinct().collect())
     n = F.expr("aggregate(shape, 1L, (a, x) -> a * x)")
-    df = blocks.select("dataset_id", "grid", "origin", "shape", F.explode(F.sequence(F.lit(0).cast("long"), n - 1)).alias("k"))
-    return df.select("dataset_id", "grid", unravel("k", "shape", "origin").alias("c"))
+    strides = F.expr("transform(sequence(0, size(shape) - 1), i -> aggregate(slice(shape, 1, i), 1L, (a, x) -> a * x))")
+    df = blocks.select(
+        "dataset_id", "grid", "origin", "shape", *keep, strides.alias("strides"),
+        F.explode(F.sequence(F.lit(0).cast("long"), n - 1)).alias("k"),
+    )
+    k = F.col("k")
+    coords = None
+    for r in ranks:
+        arr = F.array(*[
+            (F.floor(k / F.get(F.col("strides"), i)) % F.get(F.col("shape"), i) + F.get(F.col("origin"), i)).cast("long")
+            for i in range(r)
+        ])
+        coords = F.when(F.size("shape") == r, arr) if coords is None else coords.when(F.size("shape") == r, arr)
+    if coords is None:
+        coords = F.lit(None).cast("array<bigint>")
+    return df.select("dataset_id", "grid", coords.alias("c"), *keep)

@@ -57,8 +57,13 @@ def rescale(vols: Volumes, out_type: str, value_range: tuple[float, float] | Non
     )
     # Datasets whose absent voxels convert to a non-zero value need every voxel.
     moved = desc.join(zero_image.filter(F.col("z0") != 0), "dataset_id")
-    dense = dense_voxels(grid_blocks(moved)).join(moved.select("dataset_id", "z0"), "dataset_id")
-    absent = dense.join(vols.voxels.select("dataset_id", "c"), ["dataset_id", "c"], "left_anti").select(
+    ranks = sorted(r["rank"] for r in desc.select("rank").distinct().collect())
+    blocks = grid_blocks(moved).join(moved.select("dataset_id", "z0"), "dataset_id")
+    dense = dense_voxels(blocks, ranks, keep=("z0",))
+    # Both sides grow with the volume: keep the join a shuffle join, whatever the
+    # (highly compressible) coordinates look like at run time.
+    present = vols.voxels.join(moved.select("dataset_id"), "dataset_id", "left_semi").select("dataset_id", "c")
+    absent = dense.join(present.hint("merge"), ["dataset_id", "c"], "left_anti").select(
         "dataset_id", "c", F.col("z0").alias("v")
     )
     out = stored.unionByName(absent).filter(F.col("v") != 0)
@@ -127,9 +132,11 @@ def fill_missing(vols: Volumes, present_blocks: DataFrame, fill: float) -> Volum
     """Voxels of blocks absent from ``present_blocks`` (dataset_id, grid) become ``fill``;
     stored voxels keep their values."""
     absent = grid_blocks(vols.desc).join(present_blocks.select("dataset_id", "grid"), ["dataset_id", "grid"], "left_anti")
-    filled = dense_voxels(absent).select("dataset_id", "c", F.lit(float(fill)).alias("v"))
-    filled = filled.join(vols.desc.select("dataset_id", "data_type"), "dataset_id").select(
-        "dataset_id", "c", "v", iv_from_double(F.col("v"), F.col("data_type")).alias("iv")
+    ranks = sorted(r["rank"] for r in vols.desc.select("rank").distinct().collect())
+    absent = absent.join(vols.desc.select("dataset_id", "data_type"), "dataset_id")
+    filled = dense_voxels(absent, ranks, keep=("data_type",)).select(
+        "dataset_id", "c", F.lit(float(fill)).alias("v"),
+        iv_from_double(F.lit(float(fill)), F.col("data_type")).alias("iv"),
     )
     out = vols.voxels.unionByName(filled).filter(F.col("v") != 0) if fill != 0 else vols.voxels
     return Volumes(out, vols.desc)
