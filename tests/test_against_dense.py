@@ -168,3 +168,24 @@ def test_fill_missing_blocks(spark, case):
             exp[(ds, *[int(x) for x in c])] = float(a[c])
     assert set(got) == set(exp)
     assert all(_same(got[k], v) for k, v in exp.items())
+
+
+def test_component_report(spark, small):
+    t = Tables(small)
+    got = {(r["dataset_id"], r["section"], r["key"], r["line"]) for r in cc.component_report(spark, small).collect()}
+    exp = set()
+    for ds, a in t.vol.items():
+        with np.errstate(invalid="ignore"):
+            mask = (a > 0) & ~np.isnan(a.astype(np.float64))
+        lab = components(mask, box=False)
+        sizes = np.bincount(lab.ravel())[1:]
+        if sizes.size == 0:
+            continue
+        kept = [int(s) for s in sizes if s >= 20]
+        exp.add((ds, 0, 0, f"Number of components: {len(kept)}"))
+        exp.add((ds, 1, 0, f"Number of components before size filtering: {sizes.size}"))
+        for size in set(kept):
+            exp.add((ds, 2, -size, f"Size {size}: {kept.count(size)} components"))
+        for i, size in enumerate(kept, start=1):
+            exp.add((ds, 3, i, f"Component {i}: {size} voxels"))
+    assert got == exp

@@ -26,32 +26,38 @@ def _labels_volume(labels: DataFrame, desc: DataFrame) -> Volumes:
     return Volumes(vox, desc.withColumn("data_type", F.lit("uint64")))
 
 
-def write_stats_report(numbered: DataFrame, sizes: DataFrame, path: str, min_size: int) -> DataFrame:
-    """Per-dataset text report: kept total, unfiltered total when filtering, the size
-    histogram largest first, then each final id with its size, each line prefixed by
-    the dataset id.  Built as rows and written with ``write.text``; returns the
-    per-dataset totals."""
+def stats_lines(numbered: DataFrame, sizes: DataFrame, min_size: int) -> DataFrame:
+    """The statistics report as rows (dataset_id, sec, k1, line), in report order by
+    (dataset_id, sec, k1): the kept total, the unfiltered total when filtering, the
+    size histogram largest first, then each final id with its size."""
     totals = sizes.groupBy("dataset_id").agg(F.count(F.lit(1)).alias("n_total"))
-    kept = numbered.groupBy("dataset_id").agg(F.count(F.lit(1)).alias("n_kept"))
+    kept = totals.join(numbered.groupBy("dataset_id").agg(F.count(F.lit(1)).alias("n_kept")), "dataset_id", "left")
+    kept = kept.withColumn("n_kept", F.coalesce("n_kept", F.lit(0).cast("long")))
     hist = numbered.groupBy("dataset_id", "size").agg(F.count(F.lit(1)).alias("n"))
     lines = kept.select("dataset_id", F.lit(0).alias("sec"), F.lit(0).cast("long").alias("k1"),
-                        F.lit(0).cast("long").alias("k2"),
                         F.format_string("Number of components: %d", "n_kept").alias("line"))
     if min_size:
         lines = lines.unionByName(totals.select(
-            "dataset_id", F.lit(1).alias("sec"), F.lit(0).cast("long").alias("k1"), F.lit(0).cast("long").alias("k2"),
+            "dataset_id", F.lit(1).alias("sec"), F.lit(0).cast("long").alias("k1"),
             F.format_string("Number of components before size filtering: %d", "n_total").alias("line")))
     lines = lines.unionByName(hist.select(
-        "dataset_id", F.lit(2).alias("sec"), (-F.col("size")).alias("k1"), F.lit(0).cast("long").alias("k2"),
+        "dataset_id", F.lit(2).alias("sec"), (-F.col("size")).alias("k1"),
         F.format_string("Size %d: %d components", "size", "n").alias("line")))
-    lines = lines.unionByName(numbered.select(
-        "dataset_id", F.lit(3).alias("sec"), F.col("label").alias("k1"), F.lit(0).cast("long").alias("k2"),
+    return lines.unionByName(numbered.select(
+        "dataset_id", F.lit(3).alias("sec"), F.col("label").alias("k1"),
         F.format_string("Component %d: %d voxels", "label", "size").alias("line")))
+
+
+def write_stats_report(numbered: DataFrame, sizes: DataFrame, path: str, min_size: int) -> DataFrame:
+    """Write the statistics report as text, each line prefixed by the dataset id; returns
+    the per-dataset totals."""
     # A global sort range-partitions the lines, so a dataset with very many components
     # is spread over many tasks; the part files, in name order, hold the report in order.
-    (lines.orderBy("dataset_id", "sec", "k1", "k2")
+    (stats_lines(numbered, sizes, min_size).orderBy("dataset_id", "sec", "k1")
      .select(F.concat_ws("\t", F.col("dataset_id").cast("string"), "line").alias("value"))
      .write.text(path))
+    totals = sizes.groupBy("dataset_id").agg(F.count(F.lit(1)).alias("n_total"))
+    kept = numbered.groupBy("dataset_id").agg(F.count(F.lit(1)).alias("n_kept"))
     return totals.join(kept, "dataset_id", "left")
 
 
@@ -207,3 +213,15 @@ def component_label_downsample(spark: SparkSession, tables_dir: str) -> DataFram
     lab = _labels_volume(labels, vols.desc)
     down = downsample_mode(lab, [2, 2, 2])
     return xyz_rows(down, "label").withColumn("label", F.col("label").cast("long"))
+
+
+def component_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The statistics report of face-connected components of at least 20 voxels per
+    volume, as rows (dataset_id, section, key, line): section 0 the kept total, 1 the
+    total before the size filter, 2 the size histogram (key = -size), 3 one line per
+    final id (key = id)."""
+    vols = load(spark, tables_dir)
+    comp = components(vols)
+    _, numbered = final_labels(comp, MIN_SIZE)
+    lines = stats_lines(numbered, comp.sizes, MIN_SIZE)
+    return lines.select("dataset_id", F.col("sec").alias("section"), F.col("k1").alias("key"), "line")
