@@ -31,8 +31,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from voxelframe.functions.graph import component_roots
 from voxelframe.functions.grid import grid_blocks, linear_index_fixed
-from voxelframe.session import checkpoint_root
 from voxelframe.volume import Volumes
 
 LABEL_SCHEMA = "dataset_id long, c array<long>, block_label long"
@@ -235,46 +235,10 @@ def touching_labels(labels: DataFrame, desc: DataFrame, box: bool = False) -> Da
     return pairs.distinct()
 
 
-def _large_star(e: DataFrame) -> DataFrame:
-    both = e.select("dataset_id", F.col("src").alias("u"), F.col("dst").alias("v")).unionByName(
-        e.select("dataset_id", F.col("dst").alias("u"), F.col("src").alias("v"))
-    )
-    mins = both.groupBy("dataset_id", "u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    out = both.join(mins, ["dataset_id", "u"]).filter(F.col("v") > F.col("u"))
-    return out.select("dataset_id", F.col("v").alias("src"), F.col("m").alias("dst")).distinct()
-
-
-def _small_star(e: DataFrame) -> DataFrame:
-    # Orient every edge from the larger to the smaller id.
-    d = e.select("dataset_id", F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v"))
-    mins = d.groupBy("dataset_id", "u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    j = d.join(mins, ["dataset_id", "u"])
-    out = j.select("dataset_id", F.col("v").alias("src"), F.col("m").alias("dst")).unionByName(
-        mins.select("dataset_id", F.col("u").alias("src"), F.col("m").alias("dst"))
-    )
-    return out.filter(F.col("src") != F.col("dst")).distinct()
-
-
-def merge_equivalences(pairs: DataFrame, max_rounds: int = 200) -> DataFrame:
+def merge_equivalences(pairs: DataFrame) -> DataFrame:
     """Mapping (dataset_id, block_label, root) for every id that occurs in a pair; the
-    root is the smallest id connected to it.  Raises rather than return an
-    unconverged result."""
-    checkpoint_root(pairs.sparkSession)
-    e = pairs.select("dataset_id", F.col("b").alias("src"), F.col("a").alias("dst")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        e = _small_star(_large_star(e)).checkpoint(eager=True)
-        # Converged when every edge points at a root: the graph is a forest of stars.
-        pointing = e.alias("x").join(
-            e.alias("y"),
-            (F.col("x.dataset_id") == F.col("y.dataset_id")) & (F.col("x.dst") == F.col("y.src")),
-            "left_semi",
-        )
-        if pointing.isEmpty():
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    roots = e.select("dataset_id", F.col("dst").alias("block_label"), F.col("dst").alias("root")).distinct()
-    return e.select("dataset_id", F.col("src").alias("block_label"), F.col("dst").alias("root")).unionByName(roots)
+    root is the smallest id connected to it."""
+    return component_roots(pairs, "a", "b", by=("dataset_id",)).withColumnRenamed("id", "block_label")
 
 
 def relabel(labels: DataFrame, mapping: DataFrame) -> DataFrame:

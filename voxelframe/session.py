@@ -12,6 +12,7 @@ import tempfile
 import uuid
 import zipfile
 
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
 TABLES = ("datasets", "blocks", "voxels", "slices")
@@ -27,7 +28,8 @@ def ship_package(spark: SparkSession) -> None:
     if key in _SHIPPED:
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    target = os.path.join(checkpoint_root(spark), "voxelframe-pkg", uuid.uuid4().hex[:8])
+    # Spark serves files from here to its executors and removes the folder at the end.
+    target = os.path.join(SparkFiles.getRootDirectory(), f"voxelframe-{uuid.uuid4().hex[:8]}")
     os.makedirs(target)
     archive = os.path.join(target, "voxelframe.zip")
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
@@ -76,7 +78,17 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` reliably (survives executor loss) and cut its lineage."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+def shared_uri(spark: SparkSession, name: str) -> str:
+    """A fresh path below the shared checkpoint folder, for Spark's own writers; it may
+    lie in any store that Spark can write."""
+    checkpoint_root(spark)
+    base = spark.sparkContext._jsc.sc().getCheckpointDir().get()
+    return f"{base}/voxelframe/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to shared storage and read back: its lineage is cut, it
+    outlives lost executors, and its true size is known to later joins."""
+    path = shared_uri(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
