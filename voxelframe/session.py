@@ -14,6 +14,7 @@ import zipfile
 
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 TABLES = ("datasets", "blocks", "voxels", "slices")
 
@@ -92,3 +93,10 @@ def written(df: DataFrame, name: str) -> DataFrame:
     path = shared_uri(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def small(df: DataFrame, max_rows: int = 500_000) -> DataFrame:
+    """``df`` for the narrow side of a join: sent to every task when it has at most
+    ``max_rows`` rows, and joined by a shuffle beyond that. Counts ``df``, so pass a
+    table that is read, not computed."""
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
