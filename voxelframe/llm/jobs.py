@@ -3,7 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from voxelframe.llm.exact import exact_duplicates
+from voxelframe.llm.lines import drop_repeated_lines
+from voxelframe.llm.mixing import mix
+from voxelframe.llm.quality import fit_quality, score_quality
 from voxelframe.llm.simhash import near_duplicates
 from voxelframe.session import read_table
 
@@ -11,3 +16,28 @@ from voxelframe.session import read_table
 def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return near_duplicates(read_table(spark, tables_dir, "documents"), shingle_words=4, max_bits=4)
+
+
+def exact_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which copy of every text stays, and how many rows hold it."""
+    return exact_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of every document, learnt from four fifths of the labelled ones; the rest
+    is marked as held out, to measure the model on."""
+    docs = read_table(spark, tables_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = fit_quality(docs, read_table(spark, tables_dir, "labels").filter(~held_out))
+    scored = score_quality(docs.select("doc_id", "text"), model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Place of every document in a training order that lifts small sources."""
+    return mix(read_table(spark, tables_dir, "documents").select("doc_id", "source"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document, freed of lines that an earlier document or line already holds."""
+    return drop_repeated_lines(read_table(spark, tables_dir, "documents"))
