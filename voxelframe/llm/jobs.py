@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from voxelframe.llm.contamination import contaminated
 from voxelframe.llm.exact import exact_duplicates
 from voxelframe.llm.lines import drop_repeated_lines
 from voxelframe.llm.mixing import mix
@@ -41,3 +42,8 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document, freed of lines that an earlier document or line already holds."""
     return drop_repeated_lines(read_table(spark, tables_dir, "documents"))
+
+
+def benchmark_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document that holds a benchmark item, with the item and its score."""
+    return contaminated(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
