@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voxelframe.llm.contamination import contaminated
 from voxelframe.llm.exact import exact_duplicates
 from voxelframe.llm.lines import drop_repeated_lines
 from voxelframe.llm.mixing import mix
+from voxelframe.llm.personal import KINDS, find_personal_data, fit_crf
 from voxelframe.llm.quality import fit_quality, score_quality
+from voxelframe.llm.secrets import BASE_RULES, find_secrets
 from voxelframe.llm.simhash import near_duplicates
 from voxelframe.session import read_table
 
@@ -47,3 +49,25 @@ def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> Da
 def benchmark_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document that holds a benchmark item, with the item and its score."""
     return contaminated(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document: counts and a digest of what the patterns find, and all
+    spans, those of the model included."""
+    found = find_personal_data(read_table(spark, tables_dir, "documents"), fit_crf())
+    counts = [F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in KINDS]
+    return found.select("doc_id", *counts, F.sha2(joined_spans("base"), 256).alias("base_sha256"), joined_spans("spans").alias("spans"))
+
+
+def secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Credentials in every document: counts and a digest of the basic kinds, and all spans."""
+    found = find_secrets(read_table(spark, tables_dir, "documents"))
+    kinds = [rule.kind for rule in BASE_RULES]
+    counts = [F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in kinds]
+    base = F.filter("spans", lambda s: s["kind"].isin(*kinds))
+    return found.select("doc_id", *counts, F.sha2(joined_spans(base), 256).alias("base_sha256"), joined_spans("spans").alias("spans"))
+
+
+def joined_spans(spans: Column | str) -> Column:
+    """Spans as text: kind:start:end, joined by commas."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")

@@ -73,15 +73,3 @@ def find_secrets(
 
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
     return rows.mapInArrow(search, f"doc_id {dict(rows.dtypes)['doc_id']}, spans array<struct<kind:string,start:long,end:long>>")
-
-
-def span_digest(found: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
-    """(doc_id, n_<kind> ..., base_sha256, spans): counts and a digest of the spans of ``kinds``,
-    and all spans as text, written kind:start:end and joined by commas."""
-    base = F.filter("spans", lambda s: s["kind"].isin(*kinds))
-
-    def joined(spans):
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-
-    counts = [F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in kinds]
-    return found.select("doc_id", *counts, F.sha2(joined(base), 256).alias("base_sha256"), joined("spans").alias("spans"))
