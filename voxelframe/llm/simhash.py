@@ -16,7 +16,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voxelframe.functions.graph import component_roots
@@ -64,39 +64,67 @@ def flips(bits: int, radius: int) -> list[int]:
 
 
 def _half_balls(fps: DataFrame, max_bits: int) -> DataFrame:
-    """(half, key, fp): both halves of each fingerprint with every variant within a
-    quarter of the allowed bits."""
+    """(key, fp): both halves of each fingerprint with every variant within a quarter of
+    the allowed bits; bit 32 of the key tells the halves apart."""
     near = flips(32, max_bits // 4)
-    sides = F.explode(F.array(*[F.struct(F.lit(h).alias("half"), F.lit(m).alias("m")) for h in (0, 1) for m in near]))
-    halves = fps.select("fp", sides.alias("s"))
-    own = F.when(F.col("s.half") == 0, F.col("fp").bitwiseAND(0xFFFFFFFF)).otherwise(F.shiftrightunsigned("fp", 32))
-    return halves.select(F.col("s.half").alias("half"), own.bitwiseXOR(F.col("s.m")).alias("key"), "fp")
-
-
-def _linked(a: Column, b: Column, max_bits: int) -> Column:
-    return F.bit_count(a.bitwiseXOR(b)) <= max_bits
-
-
-def _spanning_links(max_bits: int):
-    """Links that connect what is linked within each list, at most one per member."""
+    low, high = F.col("fp").bitwiseAND(0xFFFFFFFF), F.shiftrightunsigned("fp", 32).bitwiseOR(F.lit(1 << 32))
+    mask = F.explode(F.array(*[F.lit(m) for m in near])).alias("m")
+    sides = fps.select("fp", F.explode(F.array(low, high)).alias("side")).select("fp", "side", mask)
+    return sides.select(F.col("side").bitwiseXOR(F.col("m")).alias("key"), "fp")
+
+
+def _near(a: np.ndarray, b: np.ndarray | int, max_bits: int) -> np.ndarray:
+    return np.bitwise_count((a ^ b).view(np.uint64)) <= max_bits
+
+
+def _spanning_links(fps: np.ndarray, max_bits: int) -> Iterator[tuple[int, int]]:
+    """Links that connect what is linked within ``fps``, at most one per member."""
+    rest, front = fps, []
+    while len(rest):
+        if not front:
+            front, rest = [int(rest[0])], rest[1:]
+        at = front.pop()
+        near = _near(rest, at, max_bits)
+        for x in rest[near].tolist():
+            front.append(x)
+            yield at, x
+        rest = rest[~near]
+
+
+def _meetings(max_bits: int, crowd: int):
+    """Over rows sorted by key: links between fingerprints that share a key. Members of a
+    key with more than ``crowd`` rows are linked to themselves instead."""
+
+    def linked(keys: np.ndarray, fps: np.ndarray) -> Iterator[pa.RecordBatch]:
+        starts = np.flatnonzero(np.diff(keys, prepend=keys[:1] - 1))
+        sizes = np.diff(starts, append=len(keys))
+        two = starts[sizes == 2]
+        two = two[_near(fps[two], fps[two + 1], max_bits)]
+        found = [np.column_stack([fps[two], fps[two + 1]])]
+        for at, n in zip(starts[sizes > 2].tolist(), sizes[sizes > 2].tolist()):
+            own = fps[at : at + n]
+            pairs = list(_spanning_links(own, max_bits)) if n <= crowd else np.column_stack([own, own])
+            found.append(np.array(pairs, dtype=np.int64).reshape(-1, 2))
+        pairs = np.concatenate(found)
+        yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys = fps = np.empty(0, dtype=np.int64)
+        crowded = None  # the key whose first rows have already gone out as crowded
         for batch in batches:
-            links = []
-            for bucket in batch.column(0):
-                rest = np.array(bucket.as_py(), dtype=np.int64)
-                front: list[int] = []
-                while len(rest):
-                    if not front:
-                        front, rest = [int(rest[0])], rest[1:]
-                    at = front.pop()
-                    near = np.bitwise_count(rest ^ at) <= max_bits
-                    found = rest[near].tolist()
-                    links += [(at, x) for x in found]
-                    front += found
-                    rest = rest[~near]
-            a, b = zip(*links) if links else ((), ())
-            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+            keys, fps = np.append(keys, batch.column(0).to_numpy()), np.append(fps, batch.column(1).to_numpy())
+            if crowded is not None:
+                own = int(np.searchsorted(keys, crowded, "right"))
+                yield pa.RecordBatch.from_arrays([pa.array(fps[:own])] * 2, ["a", "b"])
+                keys, fps = keys[own:], fps[own:]
+            if not len(keys):
+                continue
+            last = int(np.searchsorted(keys, keys[-1]))  # the last key may go on in the next batch
+            if len(keys) - last > crowd:
+                crowded, last = keys[-1], len(keys)
+            yield from linked(keys[:last], fps[:last])
+            keys, fps = keys[last:], fps[last:]
+        yield from linked(keys, fps)
 
     return search
 
@@ -108,25 +136,15 @@ def near_links(fps: DataFrame, max_bits: int = 4, crowd: int = 2048) -> DataFram
     Buckets of up to ``crowd`` members are compared inside; above it, emitting whole
     balls is cheaper than comparing, so the members of such buckets do that instead.
     """
-    variants = _half_balls(fps, max_bits)
-    shared = variants.groupBy("half", "key").agg(F.count("*").alias("n"), F.min("fp").alias("a"), F.max("fp").alias("b"))
-    shared = written(shared.filter("n > 1"), "variants")
-    pairs = shared.filter("n = 2").filter(_linked(F.col("a"), F.col("b"), max_bits)).select("a", "b")
-    groups = (
-        variants.join(shared.filter(F.col("n").between(3, crowd)).select("half", "key"), ["half", "key"])
-        .groupBy("half", "key")
-        .agg(F.array_sort(F.collect_list("fp")).alias("fps"))
-        .select("fps")
-        .distinct()
-    )
-    links = pairs.unionByName(groups.mapInArrow(_spanning_links(max_bits), "a long, b long"))
+    met = _half_balls(fps, max_bits).repartition("key").sortWithinPartitions("key")
+    met = written(met.mapInArrow(_meetings(max_bits, crowd), "a long, b long").distinct(), "meetings")
 
-    crowded = variants.join(shared.filter(F.col("n") > crowd).select("half", "key"), ["half", "key"]).select("fp").distinct()
     mask = F.explode(F.array(*[F.lit(m) for m in flips(64, max_bits // 2)]))
-    balls = crowded.select("fp", mask.alias("m")).select("fp", F.col("fp").bitwiseXOR(F.col("m")).alias("key"))
+    balls = met.filter("a = b").select(F.col("a").alias("fp"), mask.alias("m"))
+    balls = balls.select("fp", F.col("fp").bitwiseXOR(F.col("m")).alias("key"))
     least = balls.groupBy("key").agg(F.count("*").alias("n"), F.min("fp").alias("a")).filter("n > 1").drop("n")
     stars = balls.join(least, "key").filter("a != fp").select("a", F.col("fp").alias("b"))
-    return links.unionByName(stars).distinct()
+    return met.filter("a != b").unionByName(stars).distinct()
 
 
 def near_duplicates(
