@@ -21,7 +21,7 @@ PERIOD = 1000
 #: The most sources that one mix may have; the driver holds the size and share of each.
 MAX_SOURCES = 500
 #: Rows that one task numbers in one piece.
-RUN_ROWS = 200_000
+RUN_ROWS = 50_000
 
 
 def pfair_period(shares: list[int]) -> list[list[int]]:
