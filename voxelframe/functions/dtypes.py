@@ -111,6 +111,8 @@ def fits_exact(v: Column, dtype_col: Column) -> Column:
     lo = range_lo(dtype_col)
     hi = range_hi(dtype_col)
     integral = (~F.isnan(v)) & (F.floor(v) == v) & (v >= lo) & (v <= hi)
+    # As doubles, the ends of the 64-bit types round up to the first value out of range.
+    integral = integral & ~((dtype_col == "uint64") & (v >= 2.0**64)) & ~((dtype_col == "int64") & (v >= 2.0**63))
     return F.when(is_int(dtype_col), integral).otherwise(F.lit(True))
 
 
@@ -131,9 +133,12 @@ def unsigned_order_key(iv: Column, dtype_col: Column) -> Column:
 
 
 def iv_from_double(v: Column, dtype_col: Column) -> Column:
-    """Integer bits for a double value already known to be integral and in range."""
+    """Integer bits for a double value already known to be integral and in range. The upper
+    ends of the 64-bit types have no exact double; their neighbours above stand for them."""
     return F.when(
         is_int(dtype_col),
-        F.when(v >= F.lit(9.223372036854775807e18), (v - F.lit(1.8446744073709552e19)).cast("long"))
+        F.when((dtype_col == "int64") & (v >= F.lit(2.0**63)), F.lit((1 << 63) - 1))
+        .when(v >= F.lit(2.0**64), F.lit(-1).cast("long"))
+        .when(v >= F.lit(2.0**63), (v - F.lit(2.0**64)).cast("long"))
         .otherwise(v.cast("long")),
     )

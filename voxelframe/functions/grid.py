@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 
 VOXELS_PER_PARTITION = 1 << 22
-MAX_GRID_PARTITIONS = 100_000
 
 
 def linear_index(c: str = "c", dims: str = "dims") -> Column:
@@ -69,7 +68,7 @@ def grid_blocks(desc: DataFrame) -> DataFrame:
     # descriptors), not the size of the block list; an explicit count is kept as is.
     total = desc.agg(F.sum(F.aggregate("dims", F.lit(1).cast("long"), lambda a, x: a * x))).first()[0] or 0
     parallelism = desc.sparkSession.sparkContext.defaultParallelism
-    n_parts = int(min(MAX_GRID_PARTITIONS, max(parallelism, -(-total // VOXELS_PER_PARTITION))))
+    n_parts = int(max(parallelism, -(-total // VOXELS_PER_PARTITION)))
     return pos.select(
         "dataset_id", "grid",
         F.expr("transform(sequence(0, size(grid) - 1), i -> grid[i] * block_size[i])").alias("origin"),
