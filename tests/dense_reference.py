@@ -165,39 +165,28 @@ def _kernel(x: float) -> float:
     return 0.0
 
 
+def _weights(size: int, out: int) -> tuple[np.ndarray, np.ndarray]:
+    """Cubic weights of every input cell for every output cell of one axis, and which input
+    cells lie in an output's window of four."""
+    centres = (np.arange(out)[:, None] + 0.5) * (size / out)
+    cells = np.arange(size)[None, :]
+    window = cells - np.trunc(centres - 0.5)
+    inside = (window >= -1) & (window <= 2)
+    return np.where(inside, np.vectorize(_kernel)(centres - cells + 0.5), 0.0), inside
+
+
 def cubic_resample(a: np.ndarray, factors, dtype: str):
-    """Cubic XY / Z-slab maximum resampling, output by output; None when an axis
-    vanishes.  Returns the exact (unrounded) maximum and the stored value."""
-    n = a.shape
-    m = [math.floor(n[d] / factors[d] + 0.5) for d in range(3)]
-    if min(m) < 1:
+    """Cubic XY / Z-slab maximum resampling as one matrix product per plane; None when an
+    axis vanishes. Returns the exact (unrounded) maximum and the stored value."""
+    shape = [math.floor(n / f + 0.5) for n, f in zip(a.shape, factors)]
+    if min(shape) < 1:
         return None
-    f = [n[d] / m[d] for d in range(3)]
-
-    def taps(j, d):
-        p = (j + 0.5) * f[d]
-        k = int(p - 0.5) - 1
-        return [(t, _kernel(p - t + 0.5)) for t in range(k, k + 4) if 0 <= t < n[d]]
-
-    tx = [taps(j, 0) for j in range(m[0])]
-    ty = [taps(j, 1) for j in range(m[1])]
-    raw = np.zeros(m)
-    out = np.zeros(m)
-    for jz in range(m[2]):
-        z0 = math.floor(jz * f[2])
-        planes = range(z0, z0 + math.floor(f[2]))
-        for jx in range(m[0]):
-            for jy in range(m[1]):
-                best = 0.0
-                for z in planes:
-                    q = 0.0
-                    for yy, wy in ty[jy]:
-                        p = 0.0
-                        for xx, wx in tx[jx]:
-                            p += float(a[xx, yy, z]) * wx
-                        q += p * wy
-                    if best < q:
-                        best = q
-                raw[jx, jy, jz] = best
-                out[jx, jy, jz] = store(best, dtype)
-    return raw, out
+    (wx, near_x), (wy, near_y) = (_weights(a.shape[d], shape[d]) for d in (0, 1))
+    known = np.nan_to_num(a.astype(float), nan=0.0)
+    planes = np.einsum("ix,jy,xyz->ijz", wx, wy, known, optimize=True)
+    unknown = np.einsum("ix,jy,xyz->ijz", near_x.astype(float), near_y.astype(float), np.isnan(a).astype(float), optimize=True)
+    planes = np.where(unknown > 0, 0.0, planes)
+    depth = a.shape[2] / shape[2]
+    slabs = [planes[:, :, math.floor(k * depth) :][:, :, : math.floor(depth)] for k in range(shape[2])]
+    raw = np.stack([np.maximum(slab.max(axis=2), 0.0) for slab in slabs], axis=2)
+    return raw, np.vectorize(lambda x: store(x, dtype), otypes=[float])(raw)
