@@ -58,7 +58,9 @@ def grid_blocks(desc: DataFrame) -> DataFrame:
     Positions are generated per dataset from its grid size, then spread over tasks so
     that later per-block work is distributed."""
     n_blocks = F.expr("aggregate(grid_dims, 1L, (a, x) -> a * x)")
-    pos = desc.select(
+    # Cropping and rechunking change the sizes, so the grid is computed here.
+    blocks_per_axis = F.expr("transform(sequence(0, size(dims) - 1), i -> (dims[i] + block_size[i] - 1) div block_size[i])")
+    pos = desc.withColumn("grid_dims", blocks_per_axis).select(
         "dataset_id", "dims", "block_size", "grid_dims",
         F.explode(F.sequence(F.lit(0).cast("long"), n_blocks - 1)).alias("k"),
     )

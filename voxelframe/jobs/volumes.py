@@ -13,7 +13,7 @@ from voxelframe.jobs.common import intensity_3d, label_3d, xyz_exact, xyz_rows
 from voxelframe.operators.convert import crop, fill_missing, narrow_check, rescale, threshold
 from voxelframe.operators.downsample import downsample_mean, downsample_mode
 from voxelframe.operators.projection import max_projection
-from voxelframe.session import read_table, work_dir
+from voxelframe.session import read_table, work_dir, written
 from voxelframe.sources.blocks import current_blocks
 from voxelframe.sources.blockstore import write_volumes
 from voxelframe.volume import Volumes, exact_columns, load
@@ -97,11 +97,16 @@ def _write_levels(spark: SparkSession, levels: list[tuple[int, Volumes]], name:
         write_volumes(vols, {ds: os.path.join(out, str(ds), f"s{level}") for ds in ids})
 
 
+def _computed(vols: Volumes, name: str) -> Volumes:
+    """``vols`` with its voxels computed once, for jobs that both write and return them."""
+    return Volumes(written(vols.voxels, name), vols.desc)
+
+
 def downsample_mean_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every intensity volume halved on each axis by 2x2x2 box means; the level is
     written with its downsampling factors, type and codec."""
     vols = load(spark, tables_dir).where(intensity_3d())
-    down = downsample_mean(vols, [2, 2, 2])
+    down = _computed(downsample_mean(vols, [2, 2, 2]), "downsample-mean-voxels")
     _write_levels(spark, [(1, down)], "downsample-mean")
     return xyz_rows(down)
 
@@ -114,7 +119,7 @@ def downsample_mean_nd(spark: SparkSession, tables_dir: str) -> DataFrame:
     factors = F.when(F.col("rank") == 2, F.array(F.lit(2), F.lit(2))).otherwise(
         F.array(F.lit(2), F.lit(2), F.lit(2), F.lit(1))
     )
-    down = downsample_mean(vols, factors)
+    down = _computed(downsample_mean(vols, factors), "downsample-nd-voxels")
     _write_levels(spark, [(1, down)], "downsample-nd")
     return down.voxels.select("dataset_id", "c", "v")
 

@@ -81,15 +81,15 @@ def threshold(vols: Volumes, t: float | None) -> Volumes:
 
 def crop(vols: Volumes, lo: Sequence[int], hi: Sequence[int], translate: bool = True) -> Volumes:
     """Inclusive box ``lo..hi`` cut at the dims; with ``translate`` the origin moves to ``lo``."""
-    rank = len(lo)
-    desc = vols.desc.filter(F.col("rank") == rank)
+    vols = vols.where(F.col("rank") == len(lo)).near_box(lo, hi)
+    desc = vols.desc
     lo_arr = F.array(*[F.lit(int(x)).cast("long") for x in lo])
     hi_arr = F.array(*[F.lit(int(x)).cast("long") for x in hi])
     inside = F.forall(
         F.arrays_zip(F.col("c").alias("c"), lo_arr.alias("lo"), hi_arr.alias("hi")),
         lambda s: (s["c"] >= s["lo"]) & (s["c"] <= s["hi"]),
     )
-    vox = vols.voxels.join(desc.select("dataset_id"), "dataset_id", "left_semi").filter(inside)
+    vox = vols.voxels.filter(inside)
     if translate:
         vox = vox.withColumn("c", F.zip_with("c", lo_arr, lambda a, b: a - b))
     new_dims = F.zip_with(

@@ -87,7 +87,8 @@ def current_blocks(datasets: DataFrame, blocks: DataFrame) -> DataFrame:
 
     Ties in ``written_at`` (identical retried rows) are broken by the data hash so the
     choice is deterministic."""
-    log = annotated_log(datasets, blocks).filter(F.col("valid"))
+    # The first two checks need no payload: Spark makes them before it decodes any.
+    log = annotated_log(datasets, blocks).filter(F.col("known") & F.col("in_grid")).filter(F.col("valid"))
     w = Window.partitionBy("dataset_id", "grid").orderBy(F.desc("written_at"), F.desc("data_hash"))
     return log.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 

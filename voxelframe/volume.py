@@ -13,7 +13,9 @@ no rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,15 +29,32 @@ from voxelframe.sources.voxels import table_voxels
 
 @dataclass(frozen=True)
 class Volumes:
+    """``tables`` are the ``datasets``, ``blocks`` and ``voxels`` that an unchanged scan
+    reads; selections narrow these, so that what they leave out is never decoded."""
+
     voxels: DataFrame
     desc: DataFrame
+    tables: tuple[DataFrame, DataFrame, DataFrame] | None = None
 
     def where(self, cond: Column) -> "Volumes":
         """Keep the datasets whose descriptor satisfies ``cond``."""
         desc = self.desc.filter(cond)
+        if self.tables:
+            return scan(desc, *self.tables[1:])
         ids = desc.select("dataset_id")
         return Volumes(self.voxels.join(ids, "dataset_id", "left_semi"), desc)
 
+    def near_box(self, lo: Sequence[int], hi: Sequence[int]) -> "Volumes":
+        """Leave out blocks that do not meet the inclusive box ``lo..hi``; voxels outside
+        the box may stay."""
+        if not self.tables:
+            return self
+        datasets, blocks, voxels = self.tables
+        size = datasets.select("dataset_id", F.col("block_size").alias("_size"))
+        first = [F.get("grid", F.lit(i)) * F.get("_size", F.lit(i)) for i in range(len(lo))]
+        meets = [(at <= int(b)) & (at + F.get("_size", F.lit(i)) > int(a)) for i, (at, a, b) in enumerate(zip(first, lo, hi))]
+        return scan(datasets, blocks.join(size, "dataset_id").filter(reduce(Column.__and__, meets)).drop("_size"), voxels)
+
     def with_desc(self) -> DataFrame:
         """Voxel rows joined with their descriptor columns."""
         return self.voxels.join(self.desc, "dataset_id")
@@ -49,7 +68,8 @@ class Volumes:
 def scan(datasets: DataFrame, blocks: DataFrame, voxels: DataFrame) -> Volumes:
     """Decode every dataset: non-zero voxels of its current blocks or its valid rows."""
     vox = block_voxels(datasets, blocks).unionByName(table_voxels(datasets, voxels))
-    return Volumes(vox, descriptors(datasets))
+    desc = descriptors(datasets)
+    return Volumes(vox, desc, (desc, blocks, voxels))
 
 
 def load(spark: SparkSession, tables_dir: str) -> Volumes:
