@@ -4,22 +4,33 @@ import random
 
 import pytest
 
-from voxelframe.llm.mixing import mix, pfair_period
+from voxelframe.llm.mixing import mix, pfair
 
 
 def test_every_prefix_is_less_than_one_block_from_its_share():
     rng = random.Random(1)
     for _ in range(200):
         shares = [rng.randint(1, rng.choice([3, 50])) for _ in range(rng.randint(1, 12))]
-        slots = pfair_period(shares)
-        owner = {t: i for i, own in enumerate(slots) for t in own}
-        assert len(owner) == sum(shares) and [len(s) for s in slots] == shares
+        owner = [i for slots in pfair(shares, shares) for i in slots]
+        assert [owner.count(i) for i in range(len(shares))] == shares
         done = [0] * len(shares)
         for t in range(sum(shares)):
             done[owner[t]] += 1
             assert all(abs(d - (t + 1) * s / sum(shares)) < 1 for d, s in zip(done, shares))
 
 
+def test_uneven_weights_hold_over_a_long_mix(monkeypatch):
+    monkeypatch.setattr("voxelframe.llm.mixing.PLANNED", 7001)
+    weights = [0.0001, 0.33337] + [0.66653 * i / 171 for i in range(1, 19)]
+    blocks = [int(60_000 * w) + 1 for w in weights]
+    done = [0] * len(weights)
+    for t, i in enumerate((i for slots in pfair(blocks, weights) for i in slots), 1):
+        done[i] += 1
+        if t <= 60_000:
+            assert all(abs(d - t * w) < 1.00001 for d, w in zip(done, weights))
+    assert done == blocks
+
+
 @pytest.mark.parametrize("weights", [None, {"a": 0.5, "b": 0.3, None: 0.1, "c": 0.1}])
 def test_mix_keeps_rows_and_weights(spark, weights):
     sizes = {"a": 3000, "b": 900, None: 301, "c": 7}

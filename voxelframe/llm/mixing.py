@@ -1,76 +1,105 @@
 """Interleave sources so that every stretch of the result holds its target weights.
 
 Proportionate-fair (Pfair) scheduling: each block of a source is released, and due, at
-the times its target weight gives it, and every slot goes to the released block that is
-due first. At any point each source is less than one block away from its share. With
-whole-number shares the schedule repeats after as many slots as the shares add up to,
-so one period is planned for the sources and all rows find their slot by arithmetic.
+the times its exact target weight gives it, and every slot goes to the released block that
+is due first. At any point each source is less than one block away from its share, also
+after others have run out. Sources of equal size and weight take turns as one class, which
+keeps that bound, so the driver plans for the distinct sizes, however many sources there are.
 """
 
 from __future__ import annotations
 
-import heapq
-from collections.abc import Mapping
-from fractions import Fraction
+from collections.abc import Iterator, Mapping
+from heapq import heappop, heappush
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Slots in one period: shares are whole multiples of about 1/1000.
-PERIOD = 1000
-#: The most sources that one mix may have; the driver holds the size and share of each.
+from voxelframe.session import shared_uri, small, written
+
+#: Slots that the driver plans, and holds, at once.
+PLANNED = 1_000_000
+#: The most sources that one mix may have.
 MAX_SOURCES = 500
 #: Rows that one task numbers in one piece.
 RUN_ROWS = 50_000
+#: Times this close to a whole slot are that slot, whatever their rounding.
+NEAR = 1e-6
 
 
-def pfair_period(shares: list[int]) -> list[list[int]]:
-    """For each source, the slots of its blocks in one period of ``sum(shares)`` slots."""
-    period = sum(shares)
-    released: list[list[int]] = [[] for _ in range(period + 1)]
-    for i, share in enumerate(shares):
-        if share:
-            released[0].append(i)
-    slots: list[list[int]] = [[] for _ in shares]
-    ready: list[tuple[int, int]] = []
-    for now in range(period):
-        for i in released[now]:
-            heapq.heappush(ready, (-(-(len(slots[i]) + 1) * period // shares[i]), i))  # when its next block is due
-        _, i = heapq.heappop(ready)
-        slots[i].append(now)
-        if len(slots[i]) < shares[i]:
-            released[max(now + 1, len(slots[i]) * period // shares[i])].append(i)
-    return slots
-
-
-def whole_shares(weights: list[float]) -> list[int]:
-    """Weights as whole shares of about ``PERIOD``, at least 1 each."""
-    total = sum(map(Fraction, weights))
-    return [max(1, round(Fraction(w) * PERIOD / total)) for w in weights]
+def _windows(blocks: np.ndarray, weights: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    """(released, due, class) of every block, in order of release.
 
-
-def plan(blocks: list[int], shares: list[int]) -> list[tuple[int, int, int, int, int, list[int]]]:
-    """Where the blocks of each source go: (source, first block, end block, first slot,
-    period, slots within a period).
-
-    All sources run at their shares for as many whole periods as the shortest lasts, then
-    up to the slot at which one has no block left. The others go on without it.
+    Class i has done ``min(blocks[i], v * weights[i])`` at the time v of a clock that runs
+    faster when classes have run out; slots count what all have done together.
     """
-    out, used, start = [], [0] * len(blocks), 0
-    while any(u < b for u, b in zip(used, blocks)):
-        left = [b - u for u, b in zip(used, blocks)]
-        now = [s if n else 0 for n, s in zip(left, shares)]
-        slots, period = pfair_period(now), sum(now)
-        repeats = min(n // s for n, s in zip(left, now) if s)
-        if not repeats:
-            repeats, period = 1, min(own[n] for own, n in zip(slots, left) if n < len(own))
-            slots = [[t for t in own if t < period] for own in slots]
-        for i, own in enumerate(slots):
-            if own:
-                out.append((i, used[i], used[i] + repeats * len(own), start, period, own))
-                used[i] += repeats * len(own)
-        start += repeats * period
-    return out
+    ends = blocks / weights
+    order = np.argsort(ends)
+    clock = np.append(0, ends[order])
+    done = np.append(0, np.cumsum(blocks[order]))
+    active = np.append(np.cumsum(weights[order][::-1])[::-1], 0)
+
+    def slot(v: np.ndarray) -> np.ndarray:
+        past = np.searchsorted(clock[1:], v, "right")
+        return done[past] + v * active[past]
+
+    first = np.zeros(len(blocks), dtype=np.int64)
+    for until in range(PLANNED, int(done[-1]) + PLANNED, PLANNED):
+        end = np.interp(until, slot(clock), clock) if until < done[-1] else np.inf
+        after = np.maximum(first, np.minimum(blocks, np.ceil(end * weights))).astype(np.int64)
+        own = np.repeat(np.arange(len(blocks)), after - first)
+        block = np.arange(len(own)) - np.repeat(np.cumsum(after - first) - after, after - first)
+        released = np.floor(slot(block / weights[own]) + NEAR).astype(np.int64)
+        due = np.ceil(slot((block + 1) / weights[own]) - NEAR).astype(np.int64)
+        by = np.argsort(released, kind="stable")
+        yield from zip(released[by].tolist(), due[by].tolist(), own[by].tolist())
+        first = after
+
+
+def pfair(blocks: list[int], weights: list[float]) -> Iterator[list[int]]:
+    """The class that each slot goes to, in lists of up to ``PLANNED`` slots."""
+    ready: list[tuple[int, int]] = []
+    now, slots = 0, []
+    for released, due, i in _windows(np.array(blocks, dtype=np.int64), np.array(weights, dtype=float)):
+        while ready and now < released:
+            slots.append(heappop(ready)[1])
+            now += 1
+            if len(slots) == PLANNED:
+                yield slots
+                slots = []
+        heappush(ready, (due, i))
+    yield slots + [i for _, i in sorted(ready)]
+
+
+def _places(spark, blocks: list[int], weights: list[float]) -> DataFrame:
+    """(_class, _turn, mix_slot): the slot of every block of each class."""
+    path, start, turns = shared_uri(spark, "mix-places"), 0, np.zeros(len(blocks), dtype=np.int64)
+    for slots in pfair(blocks, weights):
+        own = np.array(slots, dtype=np.int64)
+        by, sizes = np.argsort(own, kind="stable"), np.bincount(own, minlength=len(blocks))
+        turn = np.arange(len(own)) + np.repeat(turns - np.cumsum(sizes) + sizes, sizes)
+        table = pa.table({"_class": own[by], "_turn": turn, "mix_slot": start + by})
+        spark.createDataFrame(table).write.mode("append").parquet(path)
+        start, turns = start + len(own), turns + sizes
+    return spark.read.schema("_class long, _turn long, mix_slot long").parquet(path)
+
+
+def _numbered(rows: DataFrame, group: str, by: str, largest: int, name: str) -> DataFrame:
+    """``rows`` with their number in their ``group``, from 0, in an order drawn from ``by``.
+
+    Each group, of up to ``largest`` rows, is numbered in runs that one task can hold; then
+    what lies before the run is added."""
+    run = F.pmod(F.xxhash64(by), F.lit(max(1, -(-largest // RUN_ROWS))))
+    rows = rows.withColumn("_run", run).withColumn("_order", F.xxhash64(F.col(by), F.lit(1)))
+    sizes = rows.groupBy(F.col(group).alias("_g"), F.col("_run").alias("_r")).agg(F.count("*").alias("_rows"))
+    before = Window.partitionBy("_g").orderBy("_r").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = written(sizes.select("_g", "_r", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before")), "mix-runs")
+    within = Window.partitionBy(group, "_run").orderBy("_order", by)
+    ranked = rows.withColumn(name, F.row_number().over(within) - 1)
+    ranked = ranked.join(small(sizes), F.col(group).eqNullSafe(F.col("_g")) & (F.col("_run") == F.col("_r")))
+    return ranked.withColumn(name, F.col(name) + F.col("_before")).drop("_g", "_r", "_before", "_run", "_order")
 
 
 def mix(
@@ -87,37 +116,26 @@ def mix(
     source is a source of its own. Columns named ``mix_slot`` or ``mix_row`` are replaced.
     """
     spark = docs.sparkSession
-    counts = docs.groupBy(F.col(source_col).alias("s")).count().limit(MAX_SOURCES + 1).collect()
-    if len(counts) > MAX_SOURCES:
+    docs = docs.drop("mix_slot", "mix_row")
+    sources = written(docs.groupBy(F.col(source_col).alias("_s")).agg(F.count("*").alias("_n")), "mix-sources")
+    if sources.count() > MAX_SOURCES:
         raise ValueError(f"more than {MAX_SOURCES} sources to mix")
-    counts = sorted(((r["s"], r["count"]) for r in counts), key=lambda x: (x[0] is None, x[0]))
-    total = sum(n**power for _, n in counts)
-    targets = [(weights or {}).get(s, n**power / total) for s, n in counts]
-    if any(w <= 0 for w in targets):
+    lifted = F.pow("_n", F.lit(float(power)))
+    total = sources.agg(F.sum(lifted)).first()[0] or 1.0
+    named = [(s, float(w)) for s, w in (weights or {}).items()]
+    named = spark.createDataFrame(named, f"_k {docs.schema[source_col].dataType.simpleString()}, _named double")
+    sources = sources.join(F.broadcast(named), F.col("_s").eqNullSafe(F.col("_k")), "left")
+    sources = sources.select("_s", "_n", F.coalesce("_named", lifted / total).alias("_w"))
+    classes = sorted(tuple(r) for r in sources.groupBy("_n", "_w").count().collect())
+    if not all(w > 0 for _, w, _ in classes):
         raise ValueError("target weights must be above zero")
-    steps = plan([-(-n // block_rows) for _, n in counts], whole_shares(targets))
-    rows = [(counts[i][0], *rest) for i, *rest in steps]
-    kind = docs.schema[source_col].dataType.simpleString()
-    steps = spark.createDataFrame(rows, f"_s {kind}, _from long, _to long, _slot long, _period long, _slots array<long>")
-
-    # Number each source's rows in runs that one task can hold, then add what lies before.
-    runs = -(-max((n for _, n in counts), default=1) // RUN_ROWS)
-    order = F.xxhash64(F.col(id_col), F.lit(1))
-    run = F.pmod(F.xxhash64(id_col), F.lit(runs))
-    docs = docs.drop("mix_slot", "mix_row").withColumn("_run", run).withColumn("_order", order)
-    sizes = docs.groupBy(F.col(source_col).alias("_s"), F.col("_run").alias("_r")).agg(F.count("*").alias("_n"))
-    before = Window.partitionBy("_s").orderBy("_r").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = sizes.select("_s", "_r", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
-    within = Window.partitionBy(source_col, "_run").orderBy("_order", id_col)
-    ranked = docs.withColumn("_rank", F.row_number().over(within) - 1)
-    ranked = ranked.join(F.broadcast(sizes), F.col(source_col).eqNullSafe(F.col("_s")) & (F.col("_run") == F.col("_r")))
-    ranked = ranked.withColumn("_rank", F.col("_rank") + F.col("_before")).drop("_s", "_r")
-    ranked = ranked.withColumn("_block", F.floor(F.col("_rank") / block_rows))
-
-    at = F.col("_block") - F.col("_from")
-    here = F.col(source_col).eqNullSafe(F.col("_s")) & (at >= 0) & (F.col("_block") < F.col("_to"))
-    share = F.size("_slots")
-    slot = F.col("_slot") + F.floor(at / share) * F.col("_period") + F.get("_slots", (at % share).cast("int"))
-    placed = ranked.join(F.broadcast(steps), here)
-    placed = placed.withColumn("mix_slot", slot).withColumn("mix_row", (F.col("_rank") % block_rows).cast("int"))
-    return placed.select(*docs.drop("_run", "_order").columns, "mix_slot", "mix_row")
+    places = _places(spark, [-(-n // block_rows) * m for n, _, m in classes], [w * m for _, w, m in classes])
+
+    known = spark.createDataFrame([(i, *c) for i, c in enumerate(classes)], "_class long, _n long, _w double, _members long")
+    sources = sources.join(F.broadcast(known), ["_n", "_w"]).select("_s", "_class", "_members")
+    sources = written(_numbered(sources, "_class", "_s", max((m for *_, m in classes), default=1), "_member"), "mix-members")
+    ranked = _numbered(docs, source_col, id_col, max((n for n, *_ in classes), default=1), "_rank")
+    ranked = ranked.join(small(sources), F.col(source_col).eqNullSafe(F.col("_s")))
+    turn = F.floor(F.col("_rank") / block_rows) * F.col("_members") + F.col("_member")
+    placed = ranked.withColumn("_turn", turn).join(small(places), ["_class", "_turn"])
+    return placed.withColumn("mix_row", (F.col("_rank") % block_rows).cast("int")).select(*docs.columns, "mix_slot", "mix_row")
