@@ -51,6 +51,22 @@ def test_mix_keeps_rows_and_weights(spark, weights):
             assert all(abs(order[:t].count(s) - w * t) < 1.01 for s, w in weights.items())
 
 
+def test_any_number_of_sources(spark):
+    sizes = {f"site{i}": 1 + i % 3 * 20 for i in range(900)}
+    rows = [(f"{s}-{i}", s) for s, n in sizes.items() for i in range(n)]
+    got = mix(spark.createDataFrame(rows, "doc_id string, source string"), block_rows=4).collect()
+    assert sorted(r["doc_id"] for r in got) == sorted(r[0] for r in rows)
+    owners = {}
+    for r in got:
+        owners.setdefault(r["mix_slot"], set()).add(r["source"])
+    assert sorted(owners) == list(range(300 * (1 + 6 + 11))) and all(len(s) == 1 for s in owners.values())
+    total = sum(n**0.5 for n in sizes.values())
+    done = dict.fromkeys(sizes, 0)
+    for t in range(1, int(total) + 1):  # until the smallest sources run out
+        done[next(iter(owners[t - 1]))] += 1
+        assert all(abs(d - t * sizes[s] ** 0.5 / total) < 1.00001 for s, d in done.items())
+
+
 def test_empty_table_and_bad_weights(spark):
     empty = spark.createDataFrame([], "doc_id long, source string")
     assert mix(empty).count() == 0

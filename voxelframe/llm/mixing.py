@@ -21,8 +21,6 @@ from voxelframe.session import shared_uri, small, written
 
 #: Slots that the driver plans, and holds, at once.
 PLANNED = 1_000_000
-#: The most sources that one mix may have.
-MAX_SOURCES = 500
 #: Rows that one task numbers in one piece.
 RUN_ROWS = 50_000
 #: Times this close to a whole slot are that slot, whatever their rounding.
@@ -118,8 +116,6 @@ def mix(
     spark = docs.sparkSession
     docs = docs.drop("mix_slot", "mix_row")
     sources = written(docs.groupBy(F.col(source_col).alias("_s")).agg(F.count("*").alias("_n")), "mix-sources")
-    if sources.count() > MAX_SOURCES:
-        raise ValueError(f"more than {MAX_SOURCES} sources to mix")
     lifted = F.pow("_n", F.lit(float(power)))
     total = sources.agg(F.sum(lifted)).first()[0] or 1.0
     named = [(s, float(w)) for s, w in (weights or {}).items()]
