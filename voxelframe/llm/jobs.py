@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from voxelframe.llm.contamination import contaminated
 from voxelframe.llm.exact import exact_duplicates
+from voxelframe.llm.likelihood import fit_language_model, score_texts
 from voxelframe.llm.lines import drop_repeated_lines
 from voxelframe.llm.mixing import mix
 from voxelframe.llm.personal import KINDS, find_personal_data, fit_crf
@@ -68,6 +69,16 @@ def secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", *counts, F.sha2(joined_spans(base), 256).alias("base_sha256"), joined_spans("spans").alias("spans"))
 
 
+def text_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-probability of every document by a language model and by token counts, both learnt
+    from four fifths of the documents; the rest is marked as held out."""
+    docs = read_table(spark, tables_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    fitted = fit_language_model(docs.filter(~held_out))
+    columns = ["n_tokens", "n_known", F.lit(fitted.vocabulary.total).cast("long").alias("train_tokens"), "base_score", "score"]
+    return score_texts(docs, fitted).select("doc_id", held_out.alias("held_out"), *columns)
+
+
 def joined_spans(spans: Column | str) -> Column:
     """Spans as text: kind:start:end, joined by commas."""
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
