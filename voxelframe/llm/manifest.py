@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from voxelframe.session import written
+from voxelframe.session import small, written
 
 BRANCHES = 8
 
@@ -167,7 +167,8 @@ def merkle_manifest(
     roots = leaves.filter("at = 0").select(F.lit(0).alias("all"), F.col("tree").alias("group"), F.col("subroot").alias("digest"))
     tops = _with_witnesses(_numbered(written(roots, "subroots"), "all", "group"), "all", levels)
     tops = tops.select("group", F.col("at").alias("group_at"), F.col("size").alias("groups"), F.col("witness").alias("_above"), F.col("top").alias("root"))
-    found = leaves.join(tops, F.col("tree").eqNullSafe(F.col("group")))
+    # Sent to all tasks unless there are very many groups: one group may hold most rows.
+    found = leaves.join(small(written(tops, "groups")), F.col("tree").eqNullSafe(F.col("group")))
     return found.select(
         F.col("id").alias(id_col), F.col("digest").alias("leaf"), "claimed", "at", "size", "subroot", "group_at", "groups", "root", F.concat("witness", "_above").alias("witness")
     )
