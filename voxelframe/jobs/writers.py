@@ -13,7 +13,7 @@ from voxelframe.operators.convert import rescale, threshold
 from voxelframe.session import read_table, work_dir
 from voxelframe.sources.blocks import current_blocks, explode_blocks
 from voxelframe.sources.catalog import descriptors
-from voxelframe.sources.blockstore import read_dataset_blocks, read_voxels, write_block_rows, write_volumes
+from voxelframe.sources.blockstore import read_dataset_blocks, read_voxels, write_block_rows, write_rechunked, write_volumes
 from voxelframe.sources.remove import remove_datasets as remove_store_datasets
 from voxelframe.volume import Volumes, load
 
@@ -90,12 +90,13 @@ def convert_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rechunk_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every block dataset rewritten with 32-voxel blocks on its first three axes (later
     axes keep theirs); values, type and codec unchanged."""
-    vols = load(spark, tables_dir).where(F.col("storage") == "blocks")
-    new_block = F.expr(f"transform(sequence(0, rank - 1), i -> if(i < 3, {REWRITE_BLOCK}, block_size[i]))")
-    rechunked = Volumes(vols.voxels, vols.desc.withColumn("block_size", new_block))
-    written = write_volumes(rechunked, {ds: p + "-rechunked" for ds, p in
-                                        _targets(vols.desc, work_dir(spark, "rechunked")).items()})
-    return written.select("dataset_id", "grid", "shape", "nonzero")
+    datasets = read_table(spark, tables_dir, "datasets")
+    desc = descriptors(datasets).filter(F.col("storage") == "blocks")
+    rows = [r.asDict() for r in desc.collect()]
+    for row in rows:
+        row["block_size"] = [REWRITE_BLOCK if i < 3 else b for i, b in enumerate(row["block_size"])]
+    targets = {ds: p + "-rechunked" for ds, p in _targets(desc, work_dir(spark, "rechunked")).items()}
+    return write_rechunked(current_blocks(datasets, read_table(spark, tables_dir, "blocks")), rows, targets)
 
 
 def recompress_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:

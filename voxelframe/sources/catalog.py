@@ -43,19 +43,21 @@ def descriptors(datasets: DataFrame) -> DataFrame:
     )
 
 
+def stored_resolution(attributes: Column) -> tuple[Column, Column]:
+    """Resolution and unit from attributes JSON: ``pixelResolution`` may be an array or an
+    object with ``dimensions`` and ``unit``."""
+    raw = F.get_json_object(attributes, "$.pixelResolution")
+    is_array = F.ltrim(raw).startswith("[")
+    within = F.get_json_object(attributes, "$.pixelResolution.dimensions")
+    unit = F.when(~is_array, F.get_json_object(attributes, "$.pixelResolution.unit"))
+    return F.from_json(F.when(is_array, raw).otherwise(within), "array<double>"), unit
+
+
 def parse_attributes(datasets: DataFrame) -> DataFrame:
     """Parse each row's attributes JSON into a typed descriptor and check it against the
-    catalogue columns.  ``pixelResolution`` may be an array or an object with
-    ``dimensions`` and ``unit``; other keys are ignored."""
+    catalogue columns."""
     a = F.col("attributes")
-    res_raw = F.get_json_object(a, "$.pixelResolution")
-    res_is_array = F.ltrim(res_raw).startswith("[")
-    resolution = F.when(
-        res_is_array, F.from_json(res_raw, "array<double>")
-    ).otherwise(F.from_json(F.get_json_object(a, "$.pixelResolution.dimensions"), "array<double>"))
-    unit = F.when(res_is_array, F.lit(None).cast("string")).otherwise(
-        F.get_json_object(a, "$.pixelResolution.unit")
-    )
+    resolution, unit = stored_resolution(a)
     parsed = datasets.select(
         "dataset_id",
         F.from_json(F.get_json_object(a, "$.dimensions"), "array<bigint>").alias("p_dims"),
