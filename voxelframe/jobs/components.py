@@ -7,10 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voxelframe.jobs.common import xyz_rows
+from voxelframe.jobs.common import label_3d, xyz_rows
 from voxelframe.operators.components import (
-    Components, Foreground, components, final_labels, label_blocks, merge_equivalences, touching_labels,
+    Components, Foreground, components, final_labels, label_blocks, measure, merge_equivalences, touching_labels,
 )
+from voxelframe.operators.contacts import label_contacts
 from voxelframe.operators.downsample import downsample_mean, downsample_mode
 from voxelframe.session import work_dir
 from voxelframe.sources.blockstore import StoreError, dataset_exists, write_volumes
@@ -174,7 +175,8 @@ def filter_min_size(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Voxels of face-connected components with at least 20 voxels, with their root."""
     comp = components(load(spark, tables_dir))
     kept = comp.sizes.filter(F.col("size") >= MIN_SIZE).select("dataset_id", "root")
-    return comp.rooted.join(kept, ["dataset_id", "root"], "left_semi")
+    kept = comp.provisional.join(kept, ["dataset_id", "root"]).select("dataset_id", "block_label", "root")
+    return comp.block_labels.join(kept, ["dataset_id", "block_label"]).select("dataset_id", "c", "root")
 
 
 def renumber_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -225,3 +227,15 @@ def component_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     _, numbered = final_labels(comp, MIN_SIZE)
     lines = stats_lines(numbered, comp.sizes, MIN_SIZE)
     return lines.select("dataset_id", F.col("sec").alias("section"), F.col("k1").alias("key"), "line")
+
+
+def object_measurements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Size, place, extent and brightness of every bright uint16 structure of at least 20 voxels."""
+    vols = _bright(spark, tables_dir)
+    found = measure(components(vols, Foreground(BRIGHT), values_too=True), vols.desc, MIN_SIZE)
+    return found.withColumn("v_max", F.col("v_max").cast("int"))
+
+
+def touching_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of segments that touch in every label volume, with the faces they share per axis."""
+    return label_contacts(load(spark, tables_dir).where(label_3d()))

@@ -13,6 +13,7 @@ from voxelframe.jobs.common import intensity_3d, label_3d, xyz_exact, xyz_rows
 from voxelframe.operators.convert import crop, fill_missing, narrow_check, rescale, threshold
 from voxelframe.operators.downsample import downsample_mean, downsample_mode
 from voxelframe.operators.projection import max_projection
+from voxelframe.operators.ranks import values_at_percents
 from voxelframe.session import read_table, work_dir, written
 from voxelframe.sources.blocks import current_blocks
 from voxelframe.sources.blockstore import write_volumes
@@ -158,3 +159,17 @@ def _union_levels(levels: list[tuple[int, Volumes]]) -> DataFrame:
         df = xyz_rows(vols).withColumn("level", F.lit(level).cast("int"))
         out = df if out is None else out.unionByName(df)
     return out.select("dataset_id", "level", "x", "y", "z", "v")
+
+
+def auto_range_uint8(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Intensity volumes as uint8, from the range between the 1st and 99th percentile of their own
+    non-zero voxels; written as datasets that record the range."""
+    vols = load(spark, tables_dir).where(intensity_3d() & (F.col("data_type") != "uint8"))
+    found = values_at_percents(vols.voxels, [1, 99]).groupBy("dataset_id").agg(F.min("value").alias("low"), F.max("value").alias("high"))
+    attrs = F.create_map(F.lit("valueRange"), F.array("low", "high")).alias("attrs")
+    desc = written(vols.desc.join(found, "dataset_id").select(vols.desc["*"], "low", "high", attrs), "ranges")
+    conv = rescale(Volumes(vols.voxels, desc), "uint8", (F.col("low"), F.col("high")))
+    conv = Volumes(written(conv.voxels, "converted"), conv.desc)
+    out = work_dir(spark, "auto-range")
+    write_volumes(conv, {r["dataset_id"]: os.path.join(out, str(r["dataset_id"])) for r in desc.select("dataset_id").collect()})
+    return xyz_rows(conv).withColumn("v", F.col("v").cast("int"))

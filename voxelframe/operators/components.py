@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 
 from voxelframe.functions.graph import component_roots
 from voxelframe.functions.grid import grid_blocks, linear_index_fixed
+from voxelframe.session import written
 from voxelframe.volume import Volumes
 
 LABEL_SCHEMA = "dataset_id long, c array<long>, block_label long"
@@ -125,7 +126,7 @@ def label_dense(mask: np.ndarray, shape: tuple[int, ...], box: bool) -> tuple[np
     return fg, fg[roots]
 
 
-def _block_labeller(meta: dict[int, dict], rule: Foreground, box: bool):
+def _block_labeller(meta: dict[int, dict], rule: Foreground, box: bool, values_too: bool):
     """Arrow group function: one block's stored voxels in, its labelled foreground out.
     Coordinates travel as flat list arrays, never as per-row Python objects."""
 
@@ -154,18 +155,20 @@ def _block_labeller(meta: dict[int, dict], rule: Foreground, box: bool):
         first_c = np.stack([(first // strides[d]) % shape[d] + origin[d] for d in range(rank)], axis=1)
         block_label = (first_c @ gstrides + 1).astype(np.int64)
         offsets = pa.array(np.arange(0, (fg.size + 1) * rank, rank, dtype=np.int32))
-        return pa.Table.from_arrays(
+        found = pa.Table.from_arrays(
             [pa.array(np.full(fg.size, ds, dtype=np.int64)),
              pa.ListArray.from_arrays(offsets, pa.array(local.reshape(-1).astype(np.int64))),
              pa.array(block_label)],
             names=["dataset_id", "c", "block_label"],
         )
+        return found.append_column("v", pa.array(values[fg])) if values_too else found
 
     return label
 
 
-def label_blocks(vols: Volumes, rule: Foreground = Foreground(), box: bool = False) -> DataFrame:
-    """Block-local components: one row per foreground voxel (dataset_id, c, block_label)."""
+def label_blocks(vols: Volumes, rule: Foreground = Foreground(), box: bool = False, values_too: bool = False) -> DataFrame:
+    """Block-local components: one row per foreground voxel (dataset_id, c, block_label), with
+    its value ``v`` if ``values_too``."""
     desc_rows = vols.desc.select("dataset_id", "dims", "block_size").collect()
     meta = {r["dataset_id"]: {"dims": [int(x) for x in r["dims"]], "block_size": [int(x) for x in r["block_size"]]}
             for r in desc_rows}
@@ -186,7 +189,8 @@ def label_blocks(vols: Volumes, rule: Foreground = Foreground(), box: bool = Fal
     )
     if markers is not None:
         rows = rows.unionByName(markers)
-    return rows.groupBy("dataset_id", "grid").applyInArrow(_block_labeller(meta, rule, box), LABEL_SCHEMA)
+    return rows.groupBy("dataset_id", "grid").applyInArrow(
+        _block_labeller(meta, rule, box, values_too), LABEL_SCHEMA + ", v double" * values_too)
 
 
 def touching_labels(labels: DataFrame, desc: DataFrame, box: bool = False) -> DataFrame:
@@ -248,9 +252,15 @@ def relabel(labels: DataFrame, mapping: DataFrame) -> DataFrame:
     return j.select("dataset_id", "c", F.coalesce("root", "block_label").alias("root"))
 
 
-def component_sizes(rooted: DataFrame) -> DataFrame:
-    """Voxel count per component: (dataset_id, root, size)."""
-    return rooted.groupBy("dataset_id", "root").agg(F.count(F.lit(1)).alias("size"))
+def provisional_sizes(labels: DataFrame, mapping: DataFrame) -> DataFrame:
+    """(dataset_id, block_label, root, size) of every provisional id."""
+    sizes = labels.groupBy("dataset_id", "block_label").agg(F.count(F.lit(1)).alias("size"))
+    return sizes.join(mapping, ["dataset_id", "block_label"], "left").withColumn("root", F.coalesce("root", "block_label"))
+
+
+def component_sizes(provisional: DataFrame) -> DataFrame:
+    """Voxel count per component: (dataset_id, root, size), from counts per provisional id."""
+    return provisional.groupBy("dataset_id", "root").agg(F.sum("size").alias("size"))
 
 
 def renumber(ids: DataFrame, key: str = "root", buckets: int = 1 << 14) -> DataFrame:
@@ -279,29 +289,64 @@ class Components:
     block_labels: DataFrame
     pairs: DataFrame
     mapping: DataFrame
-    rooted: DataFrame
+    provisional: DataFrame
     sizes: DataFrame
 
+    @property
+    def rooted(self) -> DataFrame:
+        """Foreground voxels with their component's root."""
+        return relabel(self.block_labels, self.mapping)
+
 
-def components(vols: Volumes, rule: Foreground = Foreground(), box: bool = False) -> Components:
-    """Run the stages up to merged roots and sizes; block labels are materialised once."""
-    labels = label_blocks(vols, rule, box).checkpoint(eager=True)
+def components(vols: Volumes, rule: Foreground = Foreground(), box: bool = False, values_too: bool = False) -> Components:
+    """Run the stages up to merged roots and sizes; block labels are materialised once, and
+    voxels are counted before their ids are joined with the roots."""
+    labels = label_blocks(vols, rule, box, values_too).checkpoint(eager=True)
     pairs = touching_labels(labels, vols.desc, box)
     mapping = merge_equivalences(pairs)
-    rooted = relabel(labels, mapping)
-    return Components(labels, pairs, mapping, rooted, component_sizes(rooted))
+    provisional = written(provisional_sizes(labels, mapping), "provisional")
+    return Components(labels, pairs, mapping, provisional, component_sizes(provisional))
 
 
-def final_labels(comp: Components, min_size: int = 0) -> tuple[DataFrame, DataFrame]:
-    """(voxel labels (dataset_id, c, label), kept components (dataset_id, root, size, label))
-    with components below ``min_size`` dropped and the rest numbered 1..K by root."""
+def kept_labels(comp: Components, min_size: int = 0) -> tuple[DataFrame, DataFrame]:
+    """(final label of each provisional id (dataset_id, block_label, label), kept components
+    (dataset_id, root, size, label)) with components below ``min_size`` dropped and the rest
+    numbered 1..K by root."""
     kept = comp.sizes.filter(F.col("size") >= min_size) if min_size else comp.sizes
     numbered = renumber(kept)
-    # Compose provisional id -> final label once, so the voxels are joined once.
-    provisional = comp.block_labels.select("dataset_id", "block_label").distinct()
-    to_root = provisional.join(comp.mapping, ["dataset_id", "block_label"], "left").select(
-        "dataset_id", "block_label", F.coalesce("root", "block_label").alias("root")
+    ids = comp.provisional.select("dataset_id", "block_label", "root")
+    return ids.join(numbered.select("dataset_id", "root", "label"), ["dataset_id", "root"]).drop("root"), numbered
+
+
+def final_labels(comp: Components, min_size: int = 0) -> tuple[DataFrame, DataFrame]:
+    """(voxel labels (dataset_id, c, label), kept components), as ``kept_labels`` numbers them;
+    the voxels are joined once, on their provisional id."""
+    to_label, numbered = kept_labels(comp, min_size)
+    return comp.block_labels.join(to_label, ["dataset_id", "block_label"]).select("dataset_id", "c", "label"), numbered
+
+
+def measure(comp: Components, desc: DataFrame, min_size: int = 0) -> DataFrame:
+    """Size, bounding box, centroid, values and place of every kept component.
+
+    Voxels are summed up by provisional id, and only these summaries meet the final labels, so a
+    component may span any number of blocks. ``comp`` needs the voxels' values."""
+    rank = desc.agg(F.max("rank")).first()[0] or 0
+    at = [F.get("c", F.lit(i)) for i in range(rank)]
+    parts = {"lo": F.min, "hi": F.max, "sum": F.sum}
+    per_axis = [f(a).alias(f"{name}{i}") for name, f in parts.items() for i, a in enumerate(at)]
+    seen = comp.block_labels.groupBy("dataset_id", "block_label").agg(F.count(F.lit(1)).alias("size"), F.sum("v").alias("v_sum"), F.max("v").alias("v_max"), *per_axis)
+    merged = [f(f"{name}{i}").alias(f"{name}{i}") for name, f in parts.items() for i in range(rank)]
+    to_label, _ = kept_labels(comp, min_size)
+    whole = seen.join(to_label, ["dataset_id", "block_label"]).groupBy("dataset_id", "label")
+    whole = whole.agg(F.sum("size").alias("size"), F.sum("v_sum").alias("v_sum"), F.max("v_max").alias("v_max"), *merged)
+    whole = whole.join(desc.select("dataset_id", "rank", "dims", "resolution"), "dataset_id")
+
+    lo, hi, total = (F.slice(F.array(*[F.col(f"{name}{i}") for i in range(rank)]), F.lit(1), F.col("rank")) for name in parts)
+    size, known = F.col("size"), (F.size("resolution") == F.size("dims")) & ~F.exists("resolution", lambda r: r.isNull())
+    ends = [(F.col(f"lo{i}") == 0) | (F.col(f"hi{i}") == F.get("dims", F.lit(i)) - 1) for i in range(min(rank, 3))]
+    on_edge = F.array_contains(F.array(*[F.coalesce(e, F.lit(False)) for e in ends]), True)
+    volume = F.when(known, F.aggregate("resolution", size.cast("double"), lambda acc, r: acc * r))
+    return whole.select(
+        "dataset_id", "label", "size", lo.alias("lo"), hi.alias("hi"), F.transform(total, lambda t: t / size).alias("centroid"),
+        "v_max", (F.col("v_sum") / size).alias("v_mean"), on_edge.alias("on_edge"), volume.alias("volume"),
     )
-    to_label = to_root.join(numbered.select("dataset_id", "root", "label"), ["dataset_id", "root"])
-    voxels = comp.block_labels.join(to_label.select("dataset_id", "block_label", "label"), ["dataset_id", "block_label"])
-    return voxels.select("dataset_id", "c", "label"), numbered

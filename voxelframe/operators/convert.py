@@ -14,11 +14,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voxelframe.functions.dtypes import DTYPES, iv_from_double, range_hi, range_lo, store_as
-from voxelframe.functions.grid import dense_voxels, grid_blocks
+from voxelframe.functions.grid import block_key, dense_voxels, grid_blocks
+from voxelframe.sources.codecs import block_extent
 from voxelframe.volume import Volumes
 
 
@@ -39,37 +42,54 @@ def _converted(v: Column, in_type: Column, out_type: str, lo: Column, hi: Column
     return F.when(in_type == out_type, v).otherwise(stored)
 
 
-def rescale(vols: Volumes, out_type: str, value_range: tuple[float, float] | None = None) -> Volumes:
+def _block_filler(meta: dict[int, dict]):
+    """Gives every voxel of a block a value: its own, or its dataset's value for absent ones."""
+
+    def fill(block: pa.Table) -> pa.Table:
+        ds, grid = block["dataset_id"][0].as_py(), block["grid"][0].as_py()
+        m = meta[ds]
+        shape, origin = block_extent(grid, m["block_size"], m["dims"]), np.multiply(grid, m["block_size"])
+        values = np.full(shape, m["z0"], order="F")
+        stored = block.filter(block["c"].is_valid())
+        coords = stored["c"].combine_chunks().flatten().to_numpy().reshape(-1, len(shape)) - origin
+        values[tuple(coords.T)] = stored["v"].to_numpy()
+        found = np.argwhere(values != 0)
+        ends = pa.array(np.arange(0, found.size + 1, len(shape), dtype=np.int32))
+        where = pa.ListArray.from_arrays(ends, pa.array((found + origin).ravel()))
+        return pa.Table.from_arrays([pa.array(np.full(len(found), ds)), where, pa.array(values[tuple(found.T)])], ["dataset_id", "c", "v"])
+
+    return fill
+
+
+def rescale(vols: Volumes, out_type: str, value_range: tuple[float | Column, float | Column] | None = None) -> Volumes:
     """Convert every voxel (absent ones as 0) to ``out_type``.
 
-    ``value_range`` is the input range; by default the input type's own range."""
-    desc = vols.desc
+    ``value_range`` is the input range, as numbers or columns of the descriptors; by default the
+    input type's own range. Values whose type does not change stay exact."""
     in_type = F.col("data_type")
-    lo = F.lit(float(value_range[0])) if value_range else range_lo(in_type)
-    hi = F.lit(float(value_range[1])) if value_range else range_hi(in_type)
+    lo, hi = [e if isinstance(e, Column) else F.lit(float(e)) for e in value_range or (range_lo(in_type), range_hi(in_type))]
+    ranges = vols.desc.select("dataset_id", "data_type", "dims", "block_size", lo.alias("lo"), hi.alias("hi"))
 
     def conv(v: Column) -> Column:
-        return _converted(v, in_type, out_type, lo, hi)
-
-    zero_image = desc.select("dataset_id", conv(F.lit(0.0)).alias("z0"))
-    stored = vols.voxels.join(desc.select("dataset_id", "data_type"), "dataset_id").select(
-        "dataset_id", "c", conv(F.col("v")).alias("v")
-    )
-    # Datasets whose absent voxels convert to a non-zero value need every voxel.
-    moved = desc.join(zero_image.filter(F.col("z0") != 0), "dataset_id")
-    ranks = sorted(r["rank"] for r in desc.select("rank").distinct().collect())
-    blocks = grid_blocks(moved).join(moved.select("dataset_id", "z0"), "dataset_id")
-    dense = dense_voxels(blocks, ranks, keep=("z0",))
-    # Both sides grow with the volume: keep the join a shuffle join, whatever the
-    # (highly compressible) coordinates look like at run time.
-    present = vols.voxels.join(moved.select("dataset_id"), "dataset_id", "left_semi").select("dataset_id", "c")
-    absent = dense.join(present.hint("merge"), ["dataset_id", "c"], "left_anti").select(
-        "dataset_id", "c", F.col("z0").alias("v")
-    )
-    out = stored.unionByName(absent).filter(F.col("v") != 0)
-    out = out.select("dataset_id", "c", "v", iv_from_double(F.col("v"), F.lit(out_type)).alias("iv"))
-    out_desc = desc.withColumn("data_type", F.lit(out_type))
-    return Volumes(out, out_desc)
+        return _converted(v, in_type, out_type, F.col("lo"), F.col("hi"))
+
+    joined = vols.voxels.join(ranges, "dataset_id")
+    iv = F.when(in_type == out_type, F.col("iv")).otherwise(iv_from_double(F.col("new"), F.lit(out_type)))
+    stored = joined.withColumn("new", conv(F.col("v"))).select("dataset_id", "c", F.col("new").alias("v"), iv.alias("iv"))
+
+    # Datasets whose absent voxels convert to a non-zero value need every voxel: block by block.
+    moved = [r.asDict() for r in ranges.withColumn("z0", conv(F.lit(0.0))).filter("z0 != 0").collect()]
+    if moved:
+        ids = [r["dataset_id"] for r in moved]
+        of_moved = F.col("dataset_id").isin(ids)
+        blocks = grid_blocks(vols.desc.filter(of_moved)).select("dataset_id", "grid", F.lit(None).cast("array<bigint>").alias("c"), F.lit(None).cast("double").alias("v"))
+        sizes = vols.desc.select("dataset_id", "block_size")
+        inner = stored.filter(of_moved).join(sizes, "dataset_id").select("dataset_id", block_key().alias("grid"), "c", "v")
+        filler = _block_filler({r["dataset_id"]: r for r in moved})
+        dense = inner.unionByName(blocks).groupBy("dataset_id", "grid").applyInArrow(filler, "dataset_id long, c array<long>, v double")
+        dense = dense.withColumn("iv", iv_from_double(F.col("v"), F.lit(out_type)))
+        stored = stored.filter(~of_moved).unionByName(dense)
+    return Volumes(stored.filter("v != 0"), vols.desc.withColumn("data_type", F.lit(out_type)))
 
 
 def threshold(vols: Volumes, t: float | None) -> Volumes:

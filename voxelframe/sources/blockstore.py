@@ -68,7 +68,8 @@ def read_attributes(path: str) -> dict:
 
 
 def attributes_for(row: dict, extra: dict | None = None) -> dict:
-    attrs = {
+    """Attributes of the dataset that ``row`` describes, those in its ``attrs`` included."""
+    attrs = (row.get("attrs") or {}) | {
         "dimensions": [int(x) for x in row["dims"]],
         "blockSize": [int(x) for x in row["block_size"]],
         "dataType": row["data_type"],
@@ -356,11 +357,9 @@ def write_rechunked(blocks: DataFrame, rows: list[dict], targets: dict[int, str]
     """Write block rows as datasets with the block size and codec that ``rows`` describe.
 
     Each block is decoded once and cut along the new grid, and its parts are merged by target
-    block: no voxel rows, one shuffle, and grids that need not divide each other. An entry
-    ``attrs`` of a row holds further attributes to store. Returns the written blocks."""
+    block: no voxel rows, one shuffle, and grids that need not divide each other. Returns the
+    written blocks."""
     meta = stage(rows, targets, overwrite)
-    for row in rows:
-        meta[row["dataset_id"]]["attrs"] = (row.get("attrs") or {}) | meta[row["dataset_id"]]["attrs"]
     wanted = blocks.filter(F.col("dataset_id").isin(list(meta)))
     columns = ["dataset_id", "grid", "block_size", "shape", "data", "compression", "data_type"]
     parts = wanted.select(*columns).mapInArrow(_cutter(meta), FRAGMENTS)
