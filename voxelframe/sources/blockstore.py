@@ -151,6 +151,13 @@ def write_block(folder: str, grid: list[int], data: bytes) -> None:
     os.replace(part, target)
 
 
+def create_dataset(path: str, row: dict) -> None:
+    """Make the dataset that ``row`` describes, without blocks, unless it exists."""
+    if not dataset_exists(path):
+        os.makedirs(path, exist_ok=True)
+        _write_json(os.path.join(path, "attributes.json"), attributes_for(row))
+
+
 def _block_writer(meta: dict[int, dict]):
     """Arrow group function: assemble one block from its voxel rows and write it."""
 
