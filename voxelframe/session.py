@@ -11,6 +11,8 @@ import os
 import tempfile
 import uuid
 import zipfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
@@ -87,16 +89,38 @@ def shared_uri(spark: SparkSession, name: str) -> str:
     return f"{base}/voxelframe/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
+#: Paths of tables written in each open ``scratch``, the innermost last.
+_SCRATCH: list[list[str]] = []
+
+
+def written(df: DataFrame, name: str, keep: bool = False) -> DataFrame:
     """``df`` written once to shared storage and read back: its lineage is cut, it
-    outlives lost executors, and its true size is known to later joins."""
+    outlives lost executors, and its true size is known to later joins. An open ``scratch``
+    deletes it at its end, unless ``keep``."""
     path = shared_uri(df.sparkSession, name)
+    if _SCRATCH and not keep:
+        _SCRATCH[-1].append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def small(df: DataFrame, max_rows: int = 500_000) -> DataFrame:
-    """``df`` for the narrow side of a join: sent to every task when it has at most
-    ``max_rows`` rows, and joined by a shuffle beyond that. Counts ``df``, so pass a
-    table that is read, not computed."""
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[None]:
+    """Delete the tables that are ``written`` within, once the block ends. What is still needed
+    then must have been written with ``keep``."""
+    _SCRATCH.append([])
+    try:
+        yield
+    finally:
+        jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+        for uri in _SCRATCH.pop():
+            path = jvm.org.apache.hadoop.fs.Path(uri)
+            path.getFileSystem(conf).delete(path, True)
+
+
+def small(df: DataFrame, max_rows: int = 500_000, max_bytes: int = 1 << 26) -> DataFrame:
+    """``df`` for the narrow side of a join: sent to every task when its files and its rows are
+    few enough, and joined by a shuffle beyond that. Counts ``df``, so pass a table that is read,
+    not computed."""
+    size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return F.broadcast(df) if size <= max_bytes and df.limit(max_rows + 1).count() <= max_rows else df
