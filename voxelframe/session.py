@@ -7,6 +7,7 @@ Intermediate results and job outputs go to shared storage named by the session's
 
 from __future__ import annotations
 
+import gc
 import os
 import tempfile
 import uuid
@@ -96,10 +97,10 @@ _SCRATCH: list[list[str]] = []
 def written(df: DataFrame, name: str, keep: bool = False) -> DataFrame:
     """``df`` written once to shared storage and read back: its lineage is cut, it
     outlives lost executors, and its true size is known to later joins. An open ``scratch``
-    deletes it at its end, unless ``keep``."""
+    deletes it at its end; ``keep`` leaves it to the next one around it, if there is one."""
     path = shared_uri(df.sparkSession, name)
-    if _SCRATCH and not keep:
-        _SCRATCH[-1].append(path)
+    if len(_SCRATCH) > keep:
+        _SCRATCH[-1 - keep].append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
@@ -116,6 +117,9 @@ def scratch(spark: SparkSession) -> Iterator[None]:
         for uri in _SCRATCH.pop():
             path = jvm.org.apache.hadoop.fs.Path(uri)
             path.getFileSystem(conf).delete(path, True)
+        # Spark deletes the shuffle files of plans that nothing refers to any more.
+        gc.collect()
+        jvm.System.gc()
 
 
 def small(df: DataFrame, max_rows: int = 500_000, max_bytes: int = 1 << 26) -> DataFrame:
