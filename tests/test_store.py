@@ -8,6 +8,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from voxelframe.jobs.common import intensity_3d
+from voxelframe.jobs.pyramids import STEP, write_levels
+from voxelframe.plans.pyramid import offset_pyramid
 from voxelframe.sources.blockstore import read_voxels, write_volumes
 from voxelframe.volume import Volumes, load, voxel_table
 
@@ -40,3 +43,12 @@ def test_write_then_read_blocks(spark, odd, tmp_path, codec):
         assert attrs["compression"]["type"] == codec
     back = Volumes(read_voxels(spark, targets), vols.desc)
     assert _same(_exact(voxel_table(back)), _exact(voxel_table(vols)))
+
+
+def test_offset_levels_record_their_offsets(spark, odd, tmp_path):
+    vols = load(spark, odd).where(intensity_3d() & (F.col("data_type") == "uint8"))
+    write_levels(offset_pyramid(vols, STEP, [True, True, False]), str(tmp_path))
+    levels = {}
+    for path in tmp_path.glob("*/s*/attributes.json"):
+        levels.setdefault(int(path.parent.name[1:]), []).append(json.loads(path.read_text())["offsets"])
+    assert levels and all(o == [2 ** (s - 1)] * 3 for s, found in levels.items() for o in found)

@@ -77,6 +77,8 @@ def attributes_for(row: dict, extra: dict | None = None) -> dict:
     }
     if row.get("factors") is not None:
         attrs["downsamplingFactors"] = [int(x) for x in row["factors"]]
+    if row.get("offsets") is not None:
+        attrs["offsets"] = [int(x) for x in row["offsets"]]
     if row.get("resolution") is not None:
         attrs["pixelResolution"] = [None if x is None else float(x) for x in row["resolution"]]
     if extra:
