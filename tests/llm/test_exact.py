@@ -1,9 +1,11 @@
 """Exact duplicates against a dictionary of texts."""
 
 import hashlib
+import os
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from voxelframe.llm.exact import build_index, exact_duplicates, split_directory
 
@@ -41,3 +43,20 @@ def test_overfull_buckets_split(spark):
 
 def test_empty_table(spark):
     assert exact_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_added_texts_rewrite_only_their_buckets(spark):
+    docs = spark.range(1000).selectExpr("id as doc_id", "cast(id as string) as text")
+    index = build_index(docs, capacity=100)
+    files = lambda df: {os.path.dirname(path) for path in df.inputFiles()}
+    before = files(index.entries())
+    one = spark.createDataFrame([(5000, "17"), (5001, "17")], "doc_id long, text string")
+    assert len(before) > 8 and len(files(index.lookup(one)) & before) == 1
+    added = index.insert(one)
+    assert len(before - files(added.entries())) == 1
+    assert [tuple(r)[1:3] for r in added.lookup(one).collect()] == [(5001, 3)] * 2
+    assert [tuple(r)[1:3] for r in index.lookup(one).collect()] == [(17, 1)] * 2
+    more = added.insert(spark.range(1000, 3000).selectExpr("id as doc_id", "cast(id as string) as text"))
+    sizes = more.entries().groupBy(F.shiftright("key", 47).alias("prefix")).count().collect()
+    per_bucket = np.bincount(more.directory, [dict(map(tuple, sizes)).get(i, 0) for i in range(1 << 16)])
+    assert per_bucket.sum() == 3000 and per_bucket.max() <= 100
