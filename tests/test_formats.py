@@ -7,10 +7,12 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from voxelframe.jobs import tiff as tiff_jobs
 from voxelframe.sources.codecs import BlockError, compress, decode_block, decompress, encode_block, lz4_compress
-from voxelframe.sources.tiff import decode, encode, lzw_decode, lzw_encode
+from voxelframe.sources.slices import quarantine_series, read_series
+from voxelframe.sources.tiff import TiffError, decode, encode, lzw_decode, lzw_encode
 
 
 @pytest.mark.parametrize("size", [0, 1, 10, 65536, 200000])
@@ -70,3 +72,21 @@ def test_slab_projection_files(spark, small):
     assert written
     for r in written:
         assert r["file"].endswith(f"/{r['slab_start']}.tif")
+
+
+def test_damaged_lzw_slice_rejects_its_series_only(spark):
+    image = np.arange(400).reshape(20, 20).astype(np.uint8)
+    sound = encode(image, "uint8", "lzw")
+    damaged = sound[:-200] + b"\xff" * 200  # codes that no strip has defined yet
+    files = [("/acq/a/0.tif", sound), ("/acq/a/1.tif", sound), ("/acq/b/0.tif", sound), ("/acq/b/1.tif", damaged)]
+    files = spark.createDataFrame([(p, bytearray(c), len(c)) for p, c in files], "path string, content binary, length long")
+    files = files.withColumn("modificationTime", F.current_timestamp())
+    (bad,) = quarantine_series(files).collect()
+    assert (bad["reason"], bad["first_path"]) == ("unreadable", "/acq/b/1.tif")
+    pixels, series = read_series(files)
+    (good,) = series.collect()
+    assert good["series"] != bad["series"] and pixels.count() == 2 * np.count_nonzero(image)
+    assert read_series(files, [good["series"]])[0].count() == pixels.count()
+    for name in (bad["series"], "missing"):
+        with pytest.raises(TiffError, match=name):
+            read_series(files, [name])

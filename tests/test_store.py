@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from voxelframe.jobs.common import intensity_3d
-from voxelframe.jobs.pyramids import STEP, write_levels
+from voxelframe.jobs.pyramids import STEP, scale_pyramid_job, write_levels
+from voxelframe.jobs.store import block_store_compact
 from voxelframe.plans.pyramid import offset_pyramid
 from voxelframe.sources.blockstore import read_voxels, write_volumes
 from voxelframe.volume import Volumes, load, voxel_table
@@ -52,3 +53,20 @@ def test_offset_levels_record_their_offsets(spark, odd, tmp_path):
     for path in tmp_path.glob("*/s*/attributes.json"):
         levels.setdefault(int(path.parent.name[1:]), []).append(json.loads(path.read_text())["offsets"])
     assert levels and all(o == [2 ** (s - 1)] * 3 for s, found in levels.items() for o in found)
+
+
+def test_compacting_again_switches_to_the_new_table(spark, odd, tmp_path):
+    rows = lambda df: sorted((r["dataset_id"], r["grid"], r["written_at"], bytes(r["data"])) for r in df.collect())
+    first = block_store_compact(spark, odd, str(tmp_path))
+    os.symlink(os.path.join(odd, "datasets.parquet"), tmp_path / "datasets.parquet")
+    second = block_store_compact(spark, str(tmp_path), str(tmp_path))
+    assert first.inputFiles() != second.inputFiles()
+    assert rows(first) and rows(first) == rows(second) == rows(spark.read.parquet(str(tmp_path / "blocks.parquet")))
+
+
+def test_restarted_pyramid_keeps_its_levels(spark, odd, tmp_path):
+    rows = lambda df: sorted(map(repr, df.collect()))
+    want = rows(scale_pyramid_job(spark, odd, str(tmp_path)))
+    files = {p: p.stat().st_mtime_ns for p in tmp_path.rglob("*") if p.is_file()}
+    assert files and want == rows(scale_pyramid_job(spark, odd, str(tmp_path)))
+    assert files == {p: p.stat().st_mtime_ns for p in tmp_path.rglob("*") if p.is_file()}

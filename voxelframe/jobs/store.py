@@ -7,6 +7,7 @@ Each job takes a SparkSession and the folder holding the tables
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,15 +60,19 @@ def compact_blocks(datasets: DataFrame, blocks: DataFrame) -> DataFrame:
 
 
 def block_store_compact(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Compact the block write log into one row per live block and write it as a new
-    table; rerunning on the compacted table gives the same table."""
+    """Compact the block write log into one row per live block and publish it as
+    ``blocks.parquet`` in ``out_dir``; rerunning on the compacted table gives the same table.
+
+    ``blocks.parquet`` is a link to the newest version, switched in one step, so readers see
+    either the old table or the new one. Older versions stay for those still reading them."""
     compacted = compact_blocks(read_table(spark, tables_dir, "datasets"), read_table(spark, tables_dir, "blocks"))
     out_dir = out_dir or work_dir(spark, "compacted")
-    staging = os.path.join(out_dir, "_staging-blocks.parquet")
-    final = os.path.join(out_dir, "blocks.parquet")
-    compacted.write.parquet(staging)
-    os.replace(staging, final)
-    return spark.read.parquet(final)
+    version = f"blocks-{uuid.uuid4().hex[:12]}.parquet"
+    compacted.write.parquet(os.path.join(out_dir, version))
+    link = os.path.join(out_dir, f"_{version}.link")
+    os.symlink(version, link)
+    os.replace(link, os.path.join(out_dir, "blocks.parquet"))
+    return spark.read.parquet(os.path.join(out_dir, version))
 
 
 def dataset_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
