@@ -23,12 +23,25 @@ REWRITE_BLOCK = 32
 OVERWRITE_THRESHOLD = 1000
 
 
+def _above(path: str) -> list[str]:
+    """The groups that ``path`` lies in."""
+    parts = path.split("/")
+    return ["/".join(parts[:i]) for i in range(1, len(parts))]
+
+
 def _targets(desc: DataFrame, root: str) -> dict[int, str]:
-    """Dataset paths mirrored below ``root``: <root>/<container>/<path>."""
-    out = {}
-    for r in desc.select("dataset_id", "container", "path").collect():
+    """Dataset paths mirrored below ``root``: <root>/<container>/<path>. Where several datasets
+    name one path, or one inside another's, the smallest id keeps it and the others get a
+    folder of their own, ``<root>/dataset-<id>/<container>/<path>``."""
+    rows = {r["dataset_id"]: r for r in desc.select("dataset_id", "container", "path").collect()}
+    out, datasets, groups = {}, set(), set()
+    for ds, r in sorted(rows.items()):
         rel = (r["container"].strip("/") + "/" + r["path"].strip("/")).strip("/")
-        out[r["dataset_id"]] = os.path.join(root, rel)
+        if rel in datasets or rel in groups or not datasets.isdisjoint(_above(rel)):
+            rel = f"dataset-{ds}/{rel}"
+        datasets.add(rel)
+        groups.update(_above(rel))
+        out[ds] = os.path.join(root, rel)
     return out
 
 
