@@ -21,7 +21,7 @@ def one_place(spark, odd, tmp_path_factory):
 
 
 @pytest.mark.parametrize("job", [
-    writers.rechunk_dataset, writers.recompress_dataset, writers.remove_datasets, writers.block_store_overwrite,
+    writers.rechunk_dataset, writers.recompress_dataset, writers.remove_datasets, writers.block_store_overwrite, writers.convert_dataset,
 ])
 def test_datasets_may_share_a_path(spark, odd, one_place, job):
     def rows(tables):
