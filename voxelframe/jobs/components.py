@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from voxelframe.jobs.common import label_3d, xyz_rows
 from voxelframe.operators.components import (
-    Components, Foreground, components, final_labels, label_blocks, measure, merge_equivalences, touching_labels,
+    Components, Foreground, components, final_blocks, final_labels, label_blocks, labelled_blocks, measure, merge_equivalences,
+    touching_labels, voxel_rows, with_new_ids, write_labels,
 )
 from voxelframe.operators.contacts import label_contacts
 from voxelframe.operators.downsample import downsample_mean, downsample_mode
-from voxelframe.session import work_dir
-from voxelframe.sources.blockstore import StoreError, dataset_exists, write_volumes
+from voxelframe.session import work_dir, written
+from voxelframe.sources.blockstore import StoreError, dataset_exists
 from voxelframe.volume import Volumes, load
 
 MIN_SIZE = 20
@@ -73,12 +74,12 @@ def labelling_tool(vols: Volumes, out_dir: str, rule: Foreground = Foreground(),
         if dataset_exists(path):
             raise StoreError(f"output {path} exists")
     comp = components(vols, rule, box)
-    labels, numbered = final_labels(comp, min_size)
-    labels = labels.checkpoint(eager=True)
-    write_volumes(_labels_volume(labels, vols.desc), targets)
+    blocks, numbered = final_blocks(comp, min_size)
+    blocks = written(blocks, "final-blocks")
+    write_labels(blocks, vols.desc, targets)
     if stats:
         write_stats_report(numbered, comp.sizes, os.path.join(out_dir, "stats"), min_size)
-    return labels, numbered, comp
+    return voxel_rows(blocks, "label"), numbered, comp
 
 
 def connected_components(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -150,16 +151,15 @@ def label_blocks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def touching_labels_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs of provisional ids that touch across a block boundary."""
     vols = load(spark, tables_dir)
-    labels = label_blocks(vols).checkpoint(eager=True)
-    return touching_labels(labels, vols.desc)
+    return touching_labels(written(labelled_blocks(vols), "labelled-blocks"), vols.desc)
 
 
 def merge_equivalences_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every provisional id mapped to the smallest id it is transitively joined to."""
     vols = load(spark, tables_dir)
-    labels = label_blocks(vols).checkpoint(eager=True)
-    mapping = merge_equivalences(touching_labels(labels, vols.desc))
-    ids = labels.select("dataset_id", "block_label").distinct()
+    blocks = written(labelled_blocks(vols), "labelled-blocks")
+    mapping = merge_equivalences(touching_labels(blocks, vols.desc))
+    ids = blocks.select("dataset_id", F.explode("ids").alias("block_label"))
     return ids.join(mapping, ["dataset_id", "block_label"], "left").select(
         "dataset_id", "block_label", F.coalesce("root", "block_label").alias("root")
     )
@@ -176,7 +176,7 @@ def filter_min_size(spark: SparkSession, tables_dir: str) -> DataFrame:
     comp = components(load(spark, tables_dir))
     kept = comp.sizes.filter(F.col("size") >= MIN_SIZE).select("dataset_id", "root")
     kept = comp.provisional.join(kept, ["dataset_id", "root"]).select("dataset_id", "block_label", "root")
-    return comp.block_labels.join(kept, ["dataset_id", "block_label"]).select("dataset_id", "c", "root")
+    return voxel_rows(with_new_ids(comp.blocks, kept, "root"), "root")
 
 
 def renumber_labels(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,18 +2,18 @@
 
 The job keeps the shape that scales: label each block on its own, exchange only
 what touches across block boundaries, resolve the equivalences as a distributed
-graph job and join the voxels once with the resulting mapping.
+graph job and hand the resulting mapping back to the blocks.
 
-1. ``label_blocks``: per block (a bounded group), a vectorised union-find in NumPy
-   labels the foreground; each block-local component gets the id
-   ``1 + smallest linear index`` of its voxels (axis 0 fastest, whole-volume index).
-2. ``touching_labels``: foreground voxels on block faces are paired with their
-   neighbours in other blocks by an equi-join on coordinates.
+1. ``labelled_blocks``: per block, a vectorised union-find in NumPy labels the foreground;
+   each block-local component gets the id ``1 + smallest linear index`` of its voxels
+   (axis 0 fastest, whole-volume index). A block stays one compressed row.
+2. ``touching_labels``: neighbouring blocks exchange the layers that face each other and
+   compare them as arrays.
 3. ``merge_equivalences``: alternating large-star / small-star rounds (Kiveris et al.,
    "Connected Components in MapReduce and Beyond", SoCC 2014) contract each
    component to a star around its smallest id; lineage is cut every round.
-4. ``relabel``: voxels joined on their provisional id (not on the root, which would
-   put a giant component into one task).
+4. ``voxel_rows``: each block takes the new ids of its own components, and only then becomes
+   voxel rows, so no voxels are joined or shuffled.
 5. ``component_sizes``, ``filter_min_size`` and ``renumber`` (gap-free ids by
    ascending root, computed with bucketed windows rather than one global window).
 
@@ -24,6 +24,9 @@ connectivity links all 3^N - 1 neighbours.  Volume edges do not wrap.
 from __future__ import annotations
 
 import itertools
+import math
+import zlib
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -32,11 +35,27 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from voxelframe.functions.graph import component_roots
-from voxelframe.functions.grid import grid_blocks, linear_index_fixed
+from voxelframe.functions.grid import grid_blocks
 from voxelframe.session import written
+from voxelframe.sources.blocks import current_blocks
+from voxelframe.sources.blockstore import write_block_rows
+from voxelframe.sources.codecs import block_extent, decode_block, encode_block
+from voxelframe.sources.voxels import table_voxels
 from voxelframe.volume import Volumes
 
-LABEL_SCHEMA = "dataset_id long, c array<long>, block_label long"
+#: A labelled block: ``cell`` is its linear position in the grid, ``ids`` and ``sizes`` describe its
+#: components, ``numbers`` holds each voxel's place in ``ids`` from 1 (0: background) and ``v`` the
+#: foreground's values, both compressed.
+LABELLED = pa.schema([
+    ("dataset_id", pa.int64()), ("cell", pa.int64()), ("grid", pa.list_(pa.int64())), ("origin", pa.list_(pa.int64())),
+    ("shape", pa.list_(pa.int32())), ("ids", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int64())),
+    ("numbers", pa.binary()), ("v", pa.binary()),
+])
+LABELLED_SCHEMA = (
+    "dataset_id long, cell long, grid array<long>, origin array<long>, shape array<int>, ids array<long>, "
+    "sizes array<long>, numbers binary, v binary"
+)
+LAYERS_SCHEMA = "dataset_id long, cell long, side int, after boolean, shape array<int>, labels binary"
 
 
 @dataclass(frozen=True)
@@ -126,117 +145,256 @@ def label_dense(mask: np.ndarray, shape: tuple[int, ...], box: bool) -> tuple[np
     return fg, fg[roots]
 
 
-def _block_labeller(meta: dict[int, dict], rule: Foreground, box: bool, values_too: bool):
-    """Arrow group function: one block's stored voxels in, its labelled foreground out.
-    Coordinates travel as flat list arrays, never as per-row Python objects."""
+def _grids(desc: DataFrame) -> dict[int, dict]:
+    """Sizes of every dataset's volume, blocks and grid."""
+    out = {}
+    for r in desc.select("dataset_id", "dims", "block_size").collect():
+        dims, size = [int(x) for x in r["dims"]], [int(x) for x in r["block_size"]]
+        counts = [-(-n // b) for n, b in zip(dims, size)]
+        strides = [math.prod(counts[:i]) for i in range(len(counts))]
+        out[r["dataset_id"]] = {"dims": dims, "block_size": size, "counts": counts, "strides": strides}
+    return out
 
-    def label(table: pa.Table) -> pa.Table:
-        ds = table.column("dataset_id")[0].as_py()
-        grid = table.column("grid")[0].as_py()
+
+def _packed(values: np.ndarray) -> bytes:
+    return zlib.compress(values.tobytes(order="F"), 1)
+
+
+def _unpacked(data: bytes, dtype=np.int64) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(data), dtype)
+
+
+def _labeller(meta: dict[int, dict], rule: Foreground, box: bool, values_too: bool) -> Callable:
+    """Labels one block, given as a flat array of all its values: a LABELLED table."""
+
+    def label(ds: int, grid: list[int], values: np.ndarray) -> pa.Table:
         m = meta[ds]
-        bs, dims = m["block_size"], m["dims"]
-        rank = len(bs)
-        shape = tuple(int(min(b, n - g * b)) for g, b, n in zip(grid, bs, dims))
-        origin = np.array([g * b for g, b in zip(grid, bs)], dtype=np.int64)
-        values = np.zeros(int(np.prod(shape)), dtype=np.float64)
-        c = table.column("c").combine_chunks()
-        present = c.is_valid()
-        if c.null_count < len(c):
-            coords = c.filter(present).flatten().to_numpy().reshape(-1, rank)
-            v = table.column("v").combine_chunks().filter(present).to_numpy(zero_copy_only=False)
-            strides = np.cumprod((1,) + shape[:-1]).astype(np.int64)
-            values[(coords - origin) @ strides] = v
+        shape = block_extent(grid, m["block_size"], m["dims"])
         with np.errstate(invalid="ignore"):
             mask = rule.mask(values) & ~np.isnan(values)
         fg, first = label_dense(mask, shape, box)
-        strides = np.cumprod((1,) + shape[:-1]).astype(np.int64)
-        gstrides = np.cumprod([1] + list(dims[:-1])).astype(np.int64)
-        local = np.stack([(fg // strides[d]) % shape[d] + origin[d] for d in range(rank)], axis=1)
-        first_c = np.stack([(first // strides[d]) % shape[d] + origin[d] for d in range(rank)], axis=1)
-        block_label = (first_c @ gstrides + 1).astype(np.int64)
-        offsets = pa.array(np.arange(0, (fg.size + 1) * rank, rank, dtype=np.int32))
-        found = pa.Table.from_arrays(
-            [pa.array(np.full(fg.size, ds, dtype=np.int64)),
-             pa.ListArray.from_arrays(offsets, pa.array(local.reshape(-1).astype(np.int64))),
-             pa.array(block_label)],
-            names=["dataset_id", "c", "block_label"],
-        )
-        return found.append_column("v", pa.array(values[fg])) if values_too else found
+        if not fg.size:
+            return LABELLED.empty_table()
+        starts, which, sizes = np.unique(first, return_inverse=True, return_counts=True)
+        origin = [g * b for g, b in zip(grid, m["block_size"])]
+        ids, inner, outer = np.ones(len(starts), np.int64), 1, 1
+        for o, n, dim in zip(origin, shape, m["dims"]):
+            ids += ((starts // inner) % n + o) * outer
+            inner, outer = inner * n, outer * dim
+        numbers = np.zeros(mask.size, np.int32)
+        numbers[fg] = which.ravel() + 1
+        cell = sum(g * x for g, x in zip(grid, m["strides"]))
+        row = [ds, cell, grid, origin, shape, ids, sizes, _packed(numbers), _packed(values[fg]) if values_too else None]
+        return pa.Table.from_arrays([pa.array([x], f.type) for x, f in zip(row, LABELLED)], schema=LABELLED)
 
     return label
 
 
-def label_blocks(vols: Volumes, rule: Foreground = Foreground(), box: bool = False, values_too: bool = False) -> DataFrame:
-    """Block-local components: one row per foreground voxel (dataset_id, c, block_label), with
-    its value ``v`` if ``values_too``."""
-    desc_rows = vols.desc.select("dataset_id", "dims", "block_size").collect()
-    meta = {r["dataset_id"]: {"dims": [int(x) for x in r["dims"]], "block_size": [int(x) for x in r["block_size"]]}
-            for r in desc_rows}
-    vox = vols.voxels.join(vols.desc.select("dataset_id", "block_size"), "dataset_id")
-    v = F.col("v")
-    if rule.zero_is_foreground:
-        # Every block takes part; only stored background voxels need to travel.
-        stored = vox.filter(~rule.column(v))
-        markers = grid_blocks(vols.desc).select("dataset_id", "grid", F.lit(None).cast("array<long>").alias("c"),
-                                                F.lit(None).cast("double").alias("v"))
-    else:
-        stored = vox.filter(rule.column(v))
-        markers = None
-    rows = stored.select(
+def _stored_labeller(label: Callable) -> Callable:
+    """Arrow function: rows of encoded blocks in, labelled blocks out."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                row = {name: batch.column(name)[i].as_py() for name in batch.schema.names}
+                values = decode_block(row["data"], row["compression"], row["data_type"], row["shape"])
+                yield from label(row["dataset_id"], row["grid"], values.astype(np.float64)).to_batches()
+
+    return run
+
+
+def _sparse_labeller(meta: dict[int, dict], label: Callable) -> Callable:
+    """Arrow group function: one block's stored voxels in, the labelled block out."""
+
+    def run(table: pa.Table) -> pa.Table:
+        ds, grid = table.column("dataset_id")[0].as_py(), table.column("grid")[0].as_py()
+        m = meta[ds]
+        shape = block_extent(grid, m["block_size"], m["dims"])
+        values = np.zeros(math.prod(shape))
+        c = table.column("c").combine_chunks()
+        present = c.is_valid()
+        if c.null_count < len(c):
+            coords = c.filter(present).flatten().to_numpy().reshape(-1, len(shape))
+            strides = np.cumprod((1,) + shape[:-1]).astype(np.int64)
+            v = table.column("v").combine_chunks().filter(present).to_numpy(zero_copy_only=False)
+            values[(coords - np.multiply(grid, m["block_size"])) @ strides] = v
+        return label(ds, grid, values)
+
+    return run
+
+
+def labelled_blocks(vols: Volumes, rule: Foreground = Foreground(), box: bool = False, values_too: bool = False) -> DataFrame:
+    """Block-local components, one row (``LABELLED``) per block that has foreground.
+
+    Stored blocks are decoded and labelled in place; only voxels that come as rows are
+    grouped by block first."""
+    meta = _grids(vols.desc)
+    label = _labeller(meta, rule, box, values_too)
+    stored, voxels = None, vols.voxels
+    if vols.tables and not rule.zero_is_foreground:
+        datasets, blocks, rows = vols.tables
+        encoded = current_blocks(datasets, blocks).filter(F.col("nonzero") > 0)
+        encoded = encoded.select("dataset_id", "grid", "shape", "data", "compression", "data_type")
+        stored = encoded.mapInArrow(_stored_labeller(label), LABELLED_SCHEMA)
+        voxels = table_voxels(datasets, rows)
+    vox = voxels.join(vols.desc.select("dataset_id", "block_size"), "dataset_id")
+    # Where absent voxels are foreground, every block takes part and only stored background travels.
+    wanted = rule.column(F.col("v"))
+    vox = vox.filter(~wanted if rule.zero_is_foreground else wanted).select(
         "dataset_id",
         F.expr("transform(sequence(0, size(c) - 1), i -> c[i] div block_size[i])").alias("grid"),
         "c", "v",
     )
-    if markers is not None:
-        rows = rows.unionByName(markers)
-    return rows.groupBy("dataset_id", "grid").applyInArrow(
-        _block_labeller(meta, rule, box, values_too), LABEL_SCHEMA + ", v double" * values_too)
-
-
-def touching_labels(labels: DataFrame, desc: DataFrame, box: bool = False) -> DataFrame:
+    if rule.zero_is_foreground:
+        vox = vox.unionByName(grid_blocks(vols.desc).select(
+            "dataset_id", "grid", F.lit(None).cast("array<long>").alias("c"), F.lit(None).cast("double").alias("v")))
+    sparse = vox.groupBy("dataset_id", "grid").applyInArrow(_sparse_labeller(meta, label), LABELLED_SCHEMA)
+    return stored.unionByName(sparse) if stored else sparse
+
+
+def _expander(name: str, values_too: bool) -> Callable:
+    """Arrow function: labelled blocks with ``new`` ids in, one row per voxel that has one out."""
+
+    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                shape, origin = batch.column("shape")[i].as_py(), batch.column("origin")[i].as_py()
+                numbers = _unpacked(batch.column("numbers")[i].as_py(), np.int32)
+                labels = _new_labels(batch, i)[numbers]
+                at = np.flatnonzero(labels)
+                coords, stride = np.empty((at.size, len(shape)), np.int64), 1
+                for d, (n, o) in enumerate(zip(shape, origin)):
+                    coords[:, d] = (at // stride) % n + o
+                    stride *= n
+                ends = pa.array(np.arange(0, coords.size + 1, len(shape), dtype=np.int32))
+                columns = {
+                    "dataset_id": pa.array(np.full(at.size, batch.column("dataset_id")[i].as_py(), np.int64)),
+                    "c": pa.ListArray.from_arrays(ends, pa.array(coords.ravel())), name: pa.array(labels[at]),
+                }
+                if values_too:
+                    values = np.zeros(numbers.size)
+                    values[numbers > 0] = _unpacked(batch.column("v")[i].as_py(), np.float64)
+                    columns["v"] = pa.array(values[at])
+                yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
+
+    return expand
+
+
+def _new_labels(batch: pa.RecordBatch, i: int) -> np.ndarray:
+    """The new id of each component number of block ``i``; 0 for background and dropped ones."""
+    new, at = (batch.column(name)[i].values.to_numpy(zero_copy_only=False) for name in ("new", "at"))
+    out = np.zeros(len(batch.column("ids")[i]) + 1, np.int64)
+    out[at + 1] = new
+    return out
+
+
+def with_new_ids(blocks: DataFrame, ids: DataFrame, name: str) -> DataFrame:
+    """Labelled blocks with the ids that ``ids`` (dataset_id, block_label, <name>) gives their
+    components, as ``new`` for the places ``at``. Blocks without any are left out."""
+    own = blocks.select("dataset_id", "cell", F.posexplode("ids").alias("at", "block_label"))
+    new = own.join(ids.select("dataset_id", "block_label", name), ["dataset_id", "block_label"])
+    new = new.groupBy("dataset_id", "cell").agg(F.collect_list(F.struct("at", F.col(name).alias("new"))).alias("n"))
+    return blocks.join(new.select("dataset_id", "cell", "n.at", "n.new"), ["dataset_id", "cell"])
+
+
+def voxel_rows(blocks: DataFrame, name: str, values_too: bool = False) -> DataFrame:
+    """Voxels (dataset_id, c, <name>) of blocks ``with_new_ids``, with their value ``v`` if
+    ``values_too``."""
+    return blocks.mapInArrow(_expander(name, values_too), f"dataset_id long, c array<long>, {name} long" + ", v double" * values_too)
+
+
+def block_label_rows(blocks: DataFrame, values_too: bool = False) -> DataFrame:
+    """Foreground voxels with their block-local component: (dataset_id, c, block_label)."""
+    own = blocks.withColumns({"new": F.col("ids"), "at": F.sequence(F.lit(0), F.size("ids") - 1)})
+    return voxel_rows(own, "block_label", values_too)
+
+
+def label_blocks(vols: Volumes, rule: Foreground = Foreground(), box: bool = False) -> DataFrame:
+    """Block-local components: one row per foreground voxel (dataset_id, c, block_label)."""
+    return block_label_rows(labelled_blocks(vols, rule, box))
+
+
+def write_labels(blocks: DataFrame, desc: DataFrame, targets: dict[int, str]) -> None:
+    """Write the new ids of blocks ``with_new_ids`` as uint64 datasets, block by block."""
+    codec = {r["dataset_id"]: r["compression"] for r in desc.select("dataset_id", "compression").collect()}
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                ds, grid, shape = (batch.column(name)[i].as_py() for name in ("dataset_id", "grid", "shape"))
+                labels = _new_labels(batch, i)[_unpacked(batch.column("numbers")[i].as_py(), np.int32)]
+                data = encode_block(labels.view(np.uint64), shape, codec[ds], "uint64")
+                row = {"dataset_id": ds, "grid": grid, "shape": shape, "data": data, "compression": codec[ds], "data_type": "uint64"}
+                yield pa.RecordBatch.from_pylist([row], pa.schema([
+                    ("dataset_id", pa.int64()), ("grid", pa.list_(pa.int64())), ("shape", pa.list_(pa.int32())),
+                    ("data", pa.binary()), ("compression", pa.string()), ("data_type", pa.string())]))
+
+    rows = blocks.mapInArrow(encode, "dataset_id long, grid array<long>, shape array<int>, data binary, compression string, data_type string")
+    write_block_rows(rows, desc.withColumn("data_type", F.lit("uint64")), targets)
+
+
+def _layer_cutter(meta: dict[int, dict], box: bool) -> Callable:
+    """Arrow function: the layers of each labelled block that face its neighbours. Both layers of
+    a pair carry the position of the block before the border and the direction, ``side``."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                ds, grid, shape = (batch.column(name)[i].as_py() for name in ("dataset_id", "grid", "shape"))
+                m, out = meta[ds], []
+                ids = np.concatenate([[0], batch.column("ids")[i].values.to_numpy()])
+                labels = ids[_unpacked(batch.column("numbers")[i].as_py(), np.int32)].reshape(shape, order="F")
+                for side, offset in enumerate(neighbour_offsets(len(shape), box)):
+                    for after, step in ((False, 1), (True, -1)):
+                        if not all(0 <= g + step * o < n for g, o, n in zip(grid, offset, m["counts"])):
+                            continue
+                        layer = labels[tuple(slice(None) if o == 0 else slice(-1, None) if o == step else slice(0, 1) for o in offset)]
+                        if layer.any():
+                            cell = sum((g - after * o) * x for g, o, x in zip(grid, offset, m["strides"]))
+                            out.append((ds, cell, side, after, layer.shape, _packed(layer)))
+                if out:
+                    kinds = [pa.int64(), pa.int64(), pa.int32(), pa.bool_(), pa.list_(pa.int32()), pa.binary()]
+                    yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out), kinds)],
+                                                     ["dataset_id", "cell", "side", "after", "shape", "labels"])
+
+    return cut
+
+
+def _layer_matcher(box: bool) -> Callable:
+    """Arrow function: pairs of labels that touch between two facing layers."""
+
+    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for ds, shape, one, two in zip(*(batch.column(name).to_pylist() for name in ("dataset_id", "shape", "labels", "others"))):
+                one, two = (_unpacked(x).reshape(shape, order="F") for x in (one, two))
+                found = []
+                # An axis of length 1 has no neighbours aside.
+                for shift in itertools.product(*[(-1, 0, 1) if box and n > 1 else (0,) for n in shape]):
+                    a = one[tuple(slice(max(0, -s), n - max(0, s)) for s, n in zip(shift, shape))].ravel(order="K")
+                    b = two[tuple(slice(max(0, s), n - max(0, -s)) for s, n in zip(shift, shape))].ravel(order="K")
+                    both = (a != 0) & (b != 0)
+                    a, b = a[both], b[both]
+                    new = np.ones(a.size, bool)
+                    new[1:] = (a[1:] != a[:-1]) | (b[1:] != b[:-1])
+                    found.append(np.stack([np.minimum(a, b)[new], np.maximum(a, b)[new]], 1))
+                pairs = np.unique(np.concatenate(found), axis=0)
+                columns = [np.full(len(pairs), ds, np.int64), pairs[:, 0].copy(), pairs[:, 1].copy()]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["dataset_id", "a", "b"])
+
+    return match
+
+
+def touching_labels(blocks: DataFrame, desc: DataFrame, box: bool = False) -> DataFrame:
     """Distinct pairs (dataset_id, a, b), a < b, of block-local ids whose voxels are
     neighbours in different blocks.
 
-    Both voxels of such a pair lie on a block face, so only face voxels take part, on
-    both sides of the join; each looks along one offset per unordered neighbour pair.
-    The join key is the voxel's linear index, a plain long.  Expressions are spelled
-    out per rank so that they compile into generated code."""
-    rank_rows = desc.select("rank").distinct().collect()
-    ranks = sorted(r["rank"] for r in rank_rows)
-    df = labels.join(desc.select("dataset_id", "block_size", "dims", "rank"), "dataset_id")
-    c, bs, dims = F.col("c"), F.col("block_size"), F.col("dims")
-    on_any_face = F.exists(
-        F.sequence(F.lit(0), F.size("c") - 1),
-        lambda i: (c[i] % bs[i] == 0) | (c[i] % bs[i] == bs[i] - 1),
-    )
-    # One pass selects the face voxels; both sides of the join of every rank read them.
-    faces = df.filter(on_any_face).persist()
-    cand = targets = None
-    for rank in ranks:
-        offs = neighbour_offsets(rank, box)
-        if not offs:
-            continue
-        face = faces.filter(F.col("rank") == rank)
-        tgt = face.select("dataset_id", linear_index_fixed(rank).alias("k"), F.col("block_label").alias("b"))
-        arr = F.array(*[F.array(*[F.lit(x).cast("long") for x in o]) for o in offs])
-        src = face.select("dataset_id", "c", "block_label", "block_size", "dims", F.explode(arr).alias("o"))
-        n = F.col("n")
-        inside = F.lit(True)
-        crosses = F.lit(False)
-        for i in range(rank):
-            inside = inside & (n[i] >= 0) & (n[i] < dims[i])
-            crosses = crosses | (F.floor(c[i] / bs[i]) != F.floor(n[i] / bs[i]))
-        src = src.withColumn("n", F.array(*[c[i] + F.col("o")[i] for i in range(rank)])).filter(inside & crosses)
-        src = src.select("dataset_id", linear_index_fixed(rank, "n").alias("k"), F.col("block_label").alias("a"))
-        cand = src if cand is None else cand.unionByName(src)
-        targets = tgt if targets is None else targets.unionByName(tgt)
-    if cand is None:
-        return labels.sparkSession.createDataFrame([], "dataset_id long, a long, b long")
-    pairs = cand.join(targets, ["dataset_id", "k"])
-    pairs = pairs.filter(F.col("a") != F.col("b")).select(
-        "dataset_id", F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
-    )
-    return pairs.distinct()
+    Each block sends the layers on its borders, once for every neighbouring block; facing
+    layers meet by the position of their border and are compared as arrays."""
+    layers = blocks.select("dataset_id", "grid", "shape", "ids", "numbers").mapInArrow(_layer_cutter(_grids(desc), box), LAYERS_SCHEMA)
+    before = layers.filter(~F.col("after")).drop("after")
+    after = layers.filter("after").select("dataset_id", "cell", "side", F.col("labels").alias("others"))
+    facing = before.join(after, ["dataset_id", "cell", "side"]).select("dataset_id", "shape", "labels", "others")
+    return facing.mapInArrow(_layer_matcher(box), "dataset_id long, a long, b long").distinct()
 
 
 def merge_equivalences(pairs: DataFrame) -> DataFrame:
@@ -245,16 +403,10 @@ def merge_equivalences(pairs: DataFrame) -> DataFrame:
     return component_roots(pairs, "a", "b", by=("dataset_id",)).withColumnRenamed("id", "block_label")
 
 
-def relabel(labels: DataFrame, mapping: DataFrame) -> DataFrame:
-    """Replace each voxel's provisional id by its root; ids without a mapping keep
-    their value.  Joined on the provisional id, which is bounded by one block."""
-    j = labels.join(mapping, ["dataset_id", "block_label"], "left")
-    return j.select("dataset_id", "c", F.coalesce("root", "block_label").alias("root"))
-
-
-def provisional_sizes(labels: DataFrame, mapping: DataFrame) -> DataFrame:
-    """(dataset_id, block_label, root, size) of every provisional id."""
-    sizes = labels.groupBy("dataset_id", "block_label").agg(F.count(F.lit(1)).alias("size"))
+def provisional_sizes(blocks: DataFrame, mapping: DataFrame) -> DataFrame:
+    """(dataset_id, block_label, root, size) of every provisional id; ids without a mapping are
+    their own root."""
+    sizes = blocks.select("dataset_id", F.inline(F.arrays_zip(F.col("ids").alias("block_label"), F.col("sizes").alias("size"))))
     return sizes.join(mapping, ["dataset_id", "block_label"], "left").withColumn("root", F.coalesce("root", "block_label"))
 
 
@@ -286,7 +438,7 @@ def renumber(ids: DataFrame, key: str = "root", buckets: int = 1 << 14) -> DataF
 class Components:
     """All stages of one components run, as DataFrames."""
 
-    block_labels: DataFrame
+    blocks: DataFrame
     pairs: DataFrame
     mapping: DataFrame
     provisional: DataFrame
@@ -295,17 +447,16 @@ class Components:
     @property
     def rooted(self) -> DataFrame:
         """Foreground voxels with their component's root."""
-        return relabel(self.block_labels, self.mapping)
+        return voxel_rows(with_new_ids(self.blocks, self.provisional, "root"), "root")
 
 
 def components(vols: Volumes, rule: Foreground = Foreground(), box: bool = False, values_too: bool = False) -> Components:
-    """Run the stages up to merged roots and sizes; block labels are materialised once, and
-    voxels are counted before their ids are joined with the roots."""
-    labels = label_blocks(vols, rule, box, values_too).checkpoint(eager=True)
-    pairs = touching_labels(labels, vols.desc, box)
+    """Run the stages up to merged roots and sizes; labelled blocks are materialised once."""
+    blocks = written(labelled_blocks(vols, rule, box, values_too), "labelled-blocks")
+    pairs = touching_labels(blocks, vols.desc, box)
     mapping = merge_equivalences(pairs)
-    provisional = written(provisional_sizes(labels, mapping), "provisional")
-    return Components(labels, pairs, mapping, provisional, component_sizes(provisional))
+    provisional = written(provisional_sizes(blocks, mapping), "provisional")
+    return Components(blocks, pairs, mapping, provisional, component_sizes(provisional))
 
 
 def kept_labels(comp: Components, min_size: int = 0) -> tuple[DataFrame, DataFrame]:
@@ -318,11 +469,16 @@ def kept_labels(comp: Components, min_size: int = 0) -> tuple[DataFrame, DataFra
     return ids.join(numbered.select("dataset_id", "root", "label"), ["dataset_id", "root"]).drop("root"), numbered
 
 
-def final_labels(comp: Components, min_size: int = 0) -> tuple[DataFrame, DataFrame]:
-    """(voxel labels (dataset_id, c, label), kept components), as ``kept_labels`` numbers them;
-    the voxels are joined once, on their provisional id."""
+def final_blocks(comp: Components, min_size: int = 0) -> tuple[DataFrame, DataFrame]:
+    """(blocks with the final labels as new ids, kept components), as ``kept_labels`` numbers them."""
     to_label, numbered = kept_labels(comp, min_size)
-    return comp.block_labels.join(to_label, ["dataset_id", "block_label"]).select("dataset_id", "c", "label"), numbered
+    return with_new_ids(comp.blocks, to_label, "label"), numbered
+
+
+def final_labels(comp: Components, min_size: int = 0) -> tuple[DataFrame, DataFrame]:
+    """(voxel labels (dataset_id, c, label), kept components)."""
+    blocks, numbered = final_blocks(comp, min_size)
+    return voxel_rows(blocks, "label"), numbered
 
 
 def measure(comp: Components, desc: DataFrame, min_size: int = 0) -> DataFrame:
@@ -334,7 +490,7 @@ def measure(comp: Components, desc: DataFrame, min_size: int = 0) -> DataFrame:
     at = [F.get("c", F.lit(i)) for i in range(rank)]
     parts = {"lo": F.min, "hi": F.max, "sum": F.sum}
     per_axis = [f(a).alias(f"{name}{i}") for name, f in parts.items() for i, a in enumerate(at)]
-    seen = comp.block_labels.groupBy("dataset_id", "block_label").agg(F.count(F.lit(1)).alias("size"), F.sum("v").alias("v_sum"), F.max("v").alias("v_max"), *per_axis)
+    seen = block_label_rows(comp.blocks, values_too=True).groupBy("dataset_id", "block_label").agg(F.count(F.lit(1)).alias("size"), F.sum("v").alias("v_sum"), F.max("v").alias("v_max"), *per_axis)
     merged = [f(f"{name}{i}").alias(f"{name}{i}") for name, f in parts.items() for i in range(rank)]
     to_label, _ = kept_labels(comp, min_size)
     whole = seen.join(to_label, ["dataset_id", "block_label"]).groupBy("dataset_id", "label")
