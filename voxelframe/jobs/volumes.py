@@ -147,7 +147,7 @@ def downsample_chain(spark: SparkSession, tables_dir: str) -> DataFrame:
     cur = vols
     for level, f in enumerate([[2, 2, 1], [2, 2, 2]], start=1):
         cur = downsample_mean(cur, f)
-        cur = Volumes(cur.voxels.checkpoint(eager=True), cur.desc)
+        cur = Volumes(written(cur.voxels, "voxels"), cur.desc)
         levels.append((level, cur))
     _write_levels(spark, levels, "downsample-chain")
     return _union_levels(levels)
