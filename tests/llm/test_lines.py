@@ -51,6 +51,37 @@ def test_lines_with_one_word_in_five_edited_are_found(spark):
     assert set(range(200)) <= set(left) and len(left) <= 206
 
 
+def _edits(a, b):
+    """The number of words to replace, add or take away between two lists of words."""
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def test_lines_that_share_all_their_pieces_with_many_others(spark):
+    """Short lines of four words only, and long ones with most of their words in common."""
+    rng = random.Random(12)
+    lines = {" ".join(rng.choices(["ale", "ori", "une", "isk"], k=rng.choice([5, 9, 10]))) for _ in range(160)}
+    phrase = [f"p{chr(97 + i)}" for i in range(22)]
+    for i in range(40):
+        own = ["".join(rng.choices("bcdfgklm", k=6)) for _ in range(12)]
+        lines |= {" ".join(phrase + own), " ".join(phrase[:-1] + own[:6] + ["edited"] + own[6:])}
+    lines = sorted(lines, key=lambda line: rng.random())
+    root, words = list(range(len(lines))), [line.split(" ") for line in lines]
+    for b in range(len(lines)):
+        for a in range(b):
+            longest = max(len(words[a]), len(words[b]))
+            if root[a] != root[b] and abs(len(words[a]) - len(words[b])) <= longest // 5 and _edits(words[a], words[b]) <= longest // 5:
+                low, high = sorted((root[a], root[b]))
+                root = [low if r == high else r for r in root]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    left = {r["doc_id"] for r in drop_repeated_lines(docs).filter("text != ''").collect()}
+    assert left == set(root) and len(left) < len(lines) - 40
+
+
 def test_empty_table(spark):
     assert drop_repeated_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
